@@ -12,13 +12,33 @@ from pyspark.sql import functions as F
 # Infinity, currency signs or decimal commas).
 DECIMAL_TEXT_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 
-_NUMBER_TYPES = ("BIGINT", "DOUBLE", "DECIMAL", "INT", "SMALLINT", "TINYINT", "FLOAT")
+_NUMBER_TYPES = ("BIGINT", "DOUBLE", "INT", "SMALLINT", "TINYINT", "FLOAT")
+
+
+def parse_json_value(text: Column) -> Column:
+    """Variant of ``text`` when it is exactly one JSON value, else null.
+
+    Spark's JSON parser stops after the first complete value and ignores
+    whatever follows, so the text is parsed inside ``[`` ... ``]``: trailing
+    junk then breaks the array or adds a second element.  Surrounding white
+    space is allowed.
+    """
+    wrapped = F.try_parse_json(F.concat(F.lit("["), text, F.lit("]")))
+    first = F.variant_get(wrapped, "$[0]", "variant")
+    single = first.isNotNull() & F.variant_get(wrapped, "$[1]", "variant").isNull()
+    return F.when(single, first)
+
+
+def _object_shaped(text: Column) -> Column:
+    # Starts with { and ends with }: together with a single parsed value this
+    # makes the text one JSON object (and rejects junk after a closing ]).
+    ws = F.lit(" \t\r\n")
+    return F.ltrim(text, ws).startswith("{") & F.rtrim(text, ws).endswith("}")
 
 
 def parse_json_object(text: Column) -> Column:
     """Variant of ``text`` when it is exactly one JSON object, else null."""
-    v = F.try_parse_json(text)
-    return F.when(F.schema_of_variant(v).startswith("OBJECT"), v)
+    return F.when(_object_shaped(text), parse_json_value(text))
 
 
 def json_kind(v: Column) -> Column:
@@ -35,36 +55,45 @@ def json_kind(v: Column) -> Column:
     )
 
 
-def string_field(obj: Column, key: str) -> Column:
-    """Top-level ``key`` of a JSON object variant when it holds a string."""
-    field = F.variant_get(obj, f"$.{key}", "variant")
-    return F.when(F.schema_of_variant(field) == "STRING", F.variant_get(obj, f"$.{key}", "string"))
+def _is_string(field: Column) -> Column:
+    return F.schema_of_variant(field) == "STRING"
+
+
+def _as_string(field: Column) -> Column:
+    """The text of a JSON string value; null for every other JSON type."""
+    return F.when(_is_string(field), field.cast("string"))
 
 
-def numeric_field(obj: Column, key: str) -> Column:
-    """Top-level ``key`` as a double: a JSON number, or a string holding a
-    decimal number once spaces are trimmed; 0.0 otherwise."""
-    field = F.variant_get(obj, f"$.{key}", "variant")
+def _as_number(field: Column) -> Column:
+    """A JSON number, or a JSON string holding a decimal number once spaces
+    are trimmed, as a double; 0.0 otherwise."""
     kind = F.schema_of_variant(field)
-    text = F.trim(F.variant_get(obj, f"$.{key}", "string"))
-    is_number = kind.startswith("DECIMAL") | kind.isin("BIGINT", "DOUBLE", "INT", "SMALLINT", "TINYINT", "FLOAT")
-    value = (
-        F.when(is_number, F.variant_get(obj, f"$.{key}", "double"))
-        .when((kind == "STRING") & text.rlike(DECIMAL_TEXT_PATTERN), text.try_cast("double"))
+    text = F.trim(field.cast("string"))
+    is_number = kind.startswith("DECIMAL") | kind.isin(*_NUMBER_TYPES)
+    value = F.when(is_number, F.try_variant_get(field, "$", "double")).when(
+        (kind == "STRING") & text.rlike(DECIMAL_TEXT_PATTERN), text.try_cast("double")
     )
     return F.coalesce(value, F.lit(0.0))
 
 
+def object_fields(text: Column, keys) -> Column:
+    """Struct of the named top-level fields (as variants) of ``text`` when it
+    is exactly one JSON object; null otherwise.  The text is parsed once and
+    the object is cast once to a struct of variant fields."""
+    shape = ", ".join(f"`{k}` variant" for k in keys)
+    return F.try_variant_get(parse_json_object(text), "$", f"struct<{shape}>")
+
+
 def payload_fields(payload: Column) -> Column:
     """Struct of page, referrer, product_id (strings) and purchase_value.
 
     Keys other than the four are ignored; a null payload, an empty object or
     text that is not one complete JSON object gives three nulls and 0.0.
     """
-    obj = parse_json_object(payload)
+    f = object_fields(payload, ("page", "referrer", "product_id", "value"))
     return F.struct(
-        string_field(obj, "page").alias("page"),
-        string_field(obj, "referrer").alias("referrer"),
-        string_field(obj, "product_id").alias("product_id"),
-        numeric_field(obj, "value").alias("purchase_value"),
+        _as_string(f["page"]).alias("page"),
+        _as_string(f["referrer"]).alias("referrer"),
+        _as_string(f["product_id"]).alias("product_id"),
+        _as_number(f["value"]).alias("purchase_value"),
     )

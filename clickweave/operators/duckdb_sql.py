@@ -13,24 +13,52 @@ from pathlib import Path
 _HERE = Path(__file__).parent
 
 # What each SQL file reads besides the input tables, in build order.
+_RAW = ("tagged_events",)
+_CLEAN = ("tagged_events", "clean_events")
 DEPENDS = {
     "tagged_events": (),
-    "clean_events": ("tagged_events",),
-    "quality_report": ("tagged_events",),
+    "clean_events": _RAW,
+    "quality_report": _RAW,
+    "parse_event_time": _RAW,
+    "dedup_keep_first": _RAW,
+    "quarantine_bad_records": _RAW,
+    "late_arrival_report": _RAW,
+    "bot_traffic_daily": _RAW,
+    "rule_counts_by_file": _RAW,
+    "duplicate_id_report": (),
+    "column_profile": (),
+    "funnel_user_progress": _CLEAN,
+    "funnel_analysis": (*_CLEAN, "funnel_user_progress"),
+    "funnel_by_device": (*_CLEAN, "funnel_user_progress"),
+    "session_durations": _CLEAN,
+    "session_bucket_daily": (*_CLEAN, "session_durations"),
+    "sessions_crossing_midnight": (*_CLEAN, "session_durations"),
+    "hourly_event_volume": _CLEAN,
+    "hourly_volume_moving_sum": (*_CLEAN, "hourly_event_volume"),
 }
 
+# Reports with a DuckDB formulation in this folder.
+CHECKED = (
+    "quality_report", "clean_events", "parse_event_time", "dedup_keep_first", "quarantine_bad_records",
+    "late_arrival_report", "bot_traffic_daily", "rule_counts_by_file", "duplicate_id_report", "column_profile",
+    "daily_user_summary", "hourly_event_volume", "country_device_breakdown", "funnel_user_progress",
+    "funnel_analysis", "funnel_by_device", "session_durations", "session_bucket_daily",
+    "sessions_crossing_midnight", "shared_session_ids", "daily_active_users", "user_lifetime_summary",
+    "event_type_pivot", "top_users", "new_vs_returning_daily", "user_first_touch", "signup_without_purchase",
+    "top_products_daily", "product_conversion", "revenue_running_total", "purchase_value_stats",
+    "purchase_last_click", "country_device_rollup", "referrer_attribution", "cart_abandonment",
+    "page_transitions", "inactivity_sessions", "event_gap_stats", "common_type_paths", "retention_cohorts",
+    "rolling_active_users", "hourly_volume_moving_sum",
+)
+
 
 def _text(name: str) -> str:
     return (_HERE / f"{name}.sql").read_text()
 
 
 def _chain(name: str) -> list[str]:
-    deps = DEPENDS.get(name, ("tagged_events", "clean_events"))
     order: list[str] = []
-    for dep in deps:
-        for d in _chain(dep):
-            if d not in order:
-                order.append(d)
+    for dep in DEPENDS.get(name, _CLEAN):
         if dep not in order:
             order.append(dep)
     return order
