@@ -218,3 +218,51 @@ def merge_late_events(spark: SparkSession, data_dir: str) -> DataFrame:
     from clickweave.plans import batch
 
     return batch.merge_late_events(raw_events(spark, data_dir), read_table(spark, data_dir, "late_events"))
+
+
+def _event_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    from clickweave.session import configure
+
+    configure(spark)
+    return read_table(spark, data_dir, "event_lines")
+
+
+def ingest_event_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Typed app-feed records; fails naming required keys no record holds."""
+    from clickweave.sources import lines
+
+    feed = _event_lines(spark, data_dir)
+    lines.require_keys(feed)
+    return lines.ingest_event_lines(feed)
+
+
+def corrupt_line_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+    from clickweave.sources import lines
+
+    return lines.corrupt_lines(_event_lines(spark, data_dir))
+
+
+def check_required_columns(spark: SparkSession, data_dir: str) -> DataFrame:
+    from clickweave.sources import lines
+
+    return lines.key_presence(_event_lines(spark, data_dir))
+
+
+def line_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    from clickweave.sources import lines
+
+    return lines.key_type_drift(_event_lines(spark, data_dir), profiling.file_date())
+
+
+def union_event_batches(spark: SparkSession, data_dir: str) -> DataFrame:
+    from clickweave.operators import feeds
+
+    return feeds.union_event_batches(raw_events(spark, data_dir), _event_lines(spark, data_dir))
+
+
+def clean_app_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The app feed cleaned with the web feed's rules, sessions and sequence
+    numbers computed within the app feed."""
+    from clickweave.sources import lines
+
+    return enrich.clean_events(lines.ingest_event_lines(_event_lines(spark, data_dir)))
