@@ -266,3 +266,45 @@ def clean_app_events(spark: SparkSession, data_dir: str) -> DataFrame:
     from clickweave.sources import lines
 
     return enrich.clean_events(lines.ingest_event_lines(_event_lines(spark, data_dir)))
+
+
+def approx_hourly_unique_users(spark: SparkSession, data_dir: str) -> DataFrame:
+    from clickweave.operators import approx
+
+    return approx.approx_hourly_unique_users(cleaned_events(spark, data_dir))
+
+
+def approx_daily_active_users(spark: SparkSession, data_dir: str) -> DataFrame:
+    from clickweave.operators import approx
+
+    return approx.approx_daily_active_users(cleaned_events(spark, data_dir))
+
+
+def approx_purchase_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    from clickweave.operators import approx
+
+    return approx.approx_purchase_quantiles(cleaned_events(spark, data_dir))
+
+
+def approx_top_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    from clickweave.operators import approx
+
+    return approx.approx_top_pages(cleaned_events(spark, data_dir))
+
+
+def sample_events_by_date(spark: SparkSession, data_dir: str) -> DataFrame:
+    from clickweave.operators import approx
+
+    return approx.sample_events_by_date(cleaned_events(spark, data_dir))
+
+
+def user_identity_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    from clickweave.operators import graph
+
+    return graph.user_identity_components(cleaned_events(spark, data_dir))
+
+
+def page_rank(spark: SparkSession, data_dir: str) -> DataFrame:
+    from clickweave.operators import graph
+
+    return graph.page_rank(sessions.page_transitions(cleaned_events(spark, data_dir)))
