@@ -308,3 +308,37 @@ def page_rank(spark: SparkSession, data_dir: str) -> DataFrame:
     from clickweave.operators import graph
 
     return graph.page_rank(sessions.page_transitions(cleaned_events(spark, data_dir)))
+
+
+def user_kmeans_segments(spark: SparkSession, data_dir: str) -> DataFrame:
+    from clickweave.operators import models
+
+    return models.user_kmeans_segments(users.user_lifetime_summary(cleaned_events(spark, data_dir)))
+
+
+def bot_session_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
+    from clickweave.operators import models
+
+    return models.bot_session_classifier(quality.dedup_keep_first(raw_events(spark, data_dir)))
+
+
+def purchase_propensity(spark: SparkSession, data_dir: str) -> DataFrame:
+    from clickweave.operators import models
+
+    return models.purchase_propensity(cleaned_events(spark, data_dir))
+
+
+def landing_period(spark: SparkSession, data_dir: str) -> tuple[str, str]:
+    """First and last landing date of the web feed's files: the input period."""
+    from pyspark.sql import functions as F
+
+    r = raw_events(spark, data_dir).agg(F.min(profiling.file_date()), F.max(profiling.file_date())).collect()[0]
+    return str(r[0]), str(r[1])
+
+
+def daily_volume_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Seven-day forecast of cleaned events per type after the landing period."""
+    from clickweave.operators import models
+
+    first, last = landing_period(spark, data_dir)
+    return models.daily_volume_forecast(models.daily_type_counts(cleaned_events(spark, data_dir), first, last))
