@@ -342,3 +342,14 @@ def daily_volume_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
 
     first, last = landing_period(spark, data_dir)
     return models.daily_volume_forecast(models.daily_type_counts(cleaned_events(spark, data_dir), first, last))
+
+
+def write_events_jsonl(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Export the web feed as JSON lines into a fresh run folder under the
+    shared checkpoint folder; returns lines per landing date."""
+    from clickweave.session import run_folder
+    from clickweave.sources import jsonl
+
+    out = run_folder(spark, "events-jsonl")
+    counts = jsonl.write_events_jsonl(raw_events(spark, data_dir), out)
+    return counts
