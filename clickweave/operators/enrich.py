@@ -117,12 +117,13 @@ def prepare_survivors(survivors: DataFrame) -> DataFrame:
     return df.withColumn("date", utc_date(F.col("event_ts"))).withColumn("hour", utc_hour(F.col("event_ts")))
 
 
-def finish_cleaned(prepared: DataFrame) -> DataFrame:
+def finish_cleaned(prepared: DataFrame, extra: Sequence[str] = ()) -> DataFrame:
     """Session minutes and class, sequence numbers, then the 17 cleaned
-    columns.  ``prepared`` is read several times, so pass a staged frame."""
+    columns (and ``extra`` ones).  ``prepared`` is read several times, so
+    pass a staged frame."""
     df = attach_sessions(prepared)
     df = with_sequence_number(df)
-    return df.select(*CLEANED_COLUMNS)
+    return df.select(*CLEANED_COLUMNS, *extra)
 
 
 def survivors_of(tagged: DataFrame) -> DataFrame:

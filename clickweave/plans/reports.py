@@ -353,3 +353,14 @@ def write_events_jsonl(spark: SparkSession, data_dir: str) -> DataFrame:
     out = run_folder(spark, "events-jsonl")
     counts = jsonl.write_events_jsonl(raw_events(spark, data_dir), out)
     return counts
+
+
+def resume_after_stop(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the web feed file by file in landing order with a durable commit
+    log (in a fresh run folder) and return the cleaned events."""
+    from clickweave.plans.incremental import IncrementalLoader
+    from clickweave.session import run_folder
+
+    loader = IncrementalLoader(spark, run_folder(spark, "incremental"))
+    loader.run(raw_events(spark, data_dir), read_table(spark, data_dir, "input_files"))
+    return loader.cleaned()
