@@ -5,7 +5,7 @@ complete JSON value), and ``schema_of_variant`` tells the JSON type of a
 field, so a number is never mistaken for a string.
 """
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # A decimal number with optional sign, fraction and exponent (no NaN,
@@ -15,6 +15,19 @@ DECIMAL_TEXT_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 _NUMBER_TYPES = ("BIGINT", "DOUBLE", "INT", "SMALLINT", "TINYINT", "FLOAT")
 
 
+def with_json_value(df: DataFrame, text: Column, out: str) -> DataFrame:
+    """Add ``out``: the variant of ``text`` when it is exactly one JSON value.
+
+    Same rule as :func:`parse_json_value`, with the parse in its own
+    projection so that it runs once per row (the parsed value is read twice
+    and Spark does not repeat an expensive expression across projections).
+    """
+    staged = df.withColumn("_wrapped", F.try_parse_json(F.concat(F.lit("["), text, F.lit("]"))))
+    first = F.variant_get(F.col("_wrapped"), "$[0]", "variant")
+    single = first.isNotNull() & F.variant_get(F.col("_wrapped"), "$[1]", "variant").isNull()
+    return staged.withColumn(out, F.when(single, first)).drop("_wrapped")
+
+
 def parse_json_value(text: Column) -> Column:
     """Variant of ``text`` when it is exactly one JSON value, else null.
 
@@ -84,16 +97,36 @@ def object_fields(text: Column, keys) -> Column:
     return F.try_variant_get(parse_json_object(text), "$", f"struct<{shape}>")
 
 
-def payload_fields(payload: Column) -> Column:
-    """Struct of page, referrer, product_id (strings) and purchase_value.
+PAYLOAD_KEYS = ("page", "referrer", "product_id", "value")
 
-    Keys other than the four are ignored; a null payload, an empty object or
-    text that is not one complete JSON object gives three nulls and 0.0.
-    """
-    f = object_fields(payload, ("page", "referrer", "product_id", "value"))
+
+def _fields_struct(f: Column) -> Column:
     return F.struct(
         _as_string(f["page"]).alias("page"),
         _as_string(f["referrer"]).alias("referrer"),
         _as_string(f["product_id"]).alias("product_id"),
         _as_number(f["value"]).alias("purchase_value"),
     )
+
+
+def payload_fields(payload: Column) -> Column:
+    """Struct of page, referrer, product_id (strings) and purchase_value.
+
+    Keys other than the four are ignored; a null payload, an empty object or
+    text that is not one complete JSON object gives three nulls and 0.0.
+    As a single expression the parse is repeated per field; on a DataFrame
+    prefer :func:`with_payload_fields`, which parses once.
+    """
+    return _fields_struct(object_fields(payload, PAYLOAD_KEYS))
+
+
+def with_payload_fields(df: DataFrame, payload: Column, out: str) -> DataFrame:
+    """Add ``out``: the struct of :func:`payload_fields`, parsing each
+    payload once (object check, parse and cast in their own projections)."""
+    shape = ", ".join(f"`{k}` variant" for k in PAYLOAD_KEYS)
+    staged = with_json_value(df.withColumn("_ptext", payload), F.col("_ptext"), "_pvalue")
+    staged = staged.withColumn(
+        "_pfields",
+        F.when(_object_shaped(F.col("_ptext")), F.try_variant_get(F.col("_pvalue"), "$", f"struct<{shape}>")),
+    )
+    return staged.withColumn(out, _fields_struct(F.col("_pfields"))).drop("_ptext", "_pvalue", "_pfields")

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clickweave.functions.numeric import round_half_even
-from clickweave.functions.payload import payload_fields
+from clickweave.functions.payload import with_payload_fields
 from clickweave.operators.ordering import dense_position, minute_bucket
 from clickweave.operators.quality import tag_rules
 from clickweave.session import stage
@@ -61,7 +61,7 @@ def fill_dimensions(df: DataFrame) -> DataFrame:
 def flatten_payload(df: DataFrame, payload_col: str = "payload") -> DataFrame:
     """Replace the payload text by page, referrer, product_id and
     purchase_value (see :func:`clickweave.functions.payload.payload_fields`)."""
-    return df.withColumn("_p", payload_fields(F.col(payload_col))).select(
+    return with_payload_fields(df, F.col(payload_col), "_p").select(
         *(c for c in df.columns if c != payload_col), "_p.*"
     )
 

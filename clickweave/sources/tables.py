@@ -5,11 +5,28 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a poorly split input over the cluster's cores.
+
+    A table stored as one large row group scans as a single task, and every
+    row-local step before the first shuffle (time and JSON parsing) would
+    run on one core.  When the scan has fewer partitions than the default
+    parallelism, rows are redistributed round-robin; a large input, split
+    into many files or row groups, is left as it is.  Arrival order lives in
+    columns (file and line), so the physical order does not matter.
+    """
+    target = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < target:
+        return df.repartition(target)
+    return df
+
+
+def read_table(spark: SparkSession, data_dir: str, name: str, spread_rows: bool = True) -> DataFrame:
     """Read ``<data_dir>/<name>.parquet``.
 
     The feeds ``raw_events``, ``late_events`` and ``event_lines`` keep each
     record's ``source_file`` and ``line_no``, which fix its arrival order;
     ``input_files`` is the delivery log of landing files.
     """
-    return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
+    df = spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
+    return spread(df) if spread_rows else df
