@@ -212,10 +212,18 @@ def fit_propensity(feats: DataFrame):
 
 
 def score_propensity(model, feats: DataFrame) -> DataFrame:
-    return model.transform(_assemble(feats)).select(
+    """Probability of a next-day purchase: the logistic function of the
+    fitted intercept and weights, as a plain SQL expression (the weights are
+    one number per feature), so scoring runs in generated code without a
+    model object in the tasks."""
+    margin = F.lit(float(model.intercept))
+    for name, w in zip(PROPENSITY_FEATURES, model.coefficients.toArray()):
+        margin = margin + F.lit(float(w)) * F.col(name).cast("double")
+    probability = F.lit(1.0) / (F.lit(1.0) + F.exp(-margin))
+    return feats.select(
         "user_id",
         "date",
-        vector_to_array("probability")[1].alias("purchase_probability"),
+        probability.alias("purchase_probability"),
         F.col("label").cast("boolean").alias("purchased_next_day"),
     )
 

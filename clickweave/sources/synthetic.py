@@ -1,0 +1,165 @@
+"""Reproducible synthetic clickstream for load tests and data-quality drills.
+
+Rows come from ``spark.range``; every random draw is a hash of (seed,
+purpose, row), so the output does not depend on partitioning or cluster
+layout.  Defects are injected into exactly ``int(n * rate)`` distinct rows,
+chosen by an affine permutation of the row numbers (no shuffle), and the
+duplicated rows are appended after the damage, so copies inherit it.
+"""
+
+from __future__ import annotations
+
+import math
+from datetime import date, datetime, timezone
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+# Event mix, devices and countries of generated traffic, with their weights.
+EVENT_TYPE_WEIGHTS = (("page_view", 0.58), ("click", 0.27), ("signup", 0.10), ("purchase", 0.05))
+DEVICE_WEIGHTS = (("mobile", 0.57), ("web", 0.38), ("tablet", 0.05))
+COUNTRY_WEIGHTS = (
+    ("US", 0.30), ("IN", 0.18), ("GB", 0.10), ("DE", 0.09), ("CA", 0.08),
+    ("AU", 0.06), ("BR", 0.06), ("SG", 0.05), ("FR", 0.04), ("JP", 0.04),
+)
+# Pages and referrers, drawn uniformly.
+PAGES = ("/", "/pricing", "/products", "/cart", "/checkout", "/docs", "/account")
+REFERRERS = ("search", "email", "ad", "direct", "social")
+# Id ranges: sku_0001 .. sku_0500, user_000001 .. user_065000, sess_000001 .. sess_180000.
+PRODUCTS = 500
+USERS = 65_000
+SESSIONS = 180_000
+BOT_RATE = 0.045
+# Replacement texts for damaged event times.
+BAD_TIMES = ("bad_timestamp", "2026-99-99T99:99:99Z", "not-a-date")
+# Purchase value: Gamma(shape 2, scale 45) + 8, to 2 places.
+VALUE_SCALE = 45.0
+VALUE_SHIFT = 8.0
+
+
+def uniform(seed: int, salt: str, row: Column) -> Column:
+    """A uniform draw in [0, 1) from (seed, salt, row) alone."""
+    h = F.xxhash64(F.lit(seed), F.lit(salt), row)
+    return F.pmod(h, F.lit(1 << 32)).cast("double") / F.lit(float(1 << 32))
+
+
+def weighted(u: Column, pairs) -> Column:
+    """The value whose cumulative-weight interval holds ``u``."""
+    out, total = None, 0.0
+    for value, weight in pairs[:-1]:
+        total += weight
+        out = (F.when(u < F.lit(total), F.lit(value)) if out is None else out.when(u < F.lit(total), F.lit(value)))
+    return out.otherwise(F.lit(pairs[-1][0]))
+
+
+def pick(u: Column, values) -> Column:
+    """A uniform choice among ``values``."""
+    return F.element_at(F.array(*(F.lit(v) for v in values)), (F.floor(u * len(values)) + 1).cast("int"))
+
+
+def _uuid_text(seed: int, row: Column) -> Column:
+    h = F.sha2(F.concat_ws(":", F.lit(str(seed)), F.lit("id"), row.cast("string")), 256)
+    return F.concat_ws(
+        "-", F.substring(h, 1, 8), F.substring(h, 9, 4), F.concat(F.lit("4"), F.substring(h, 14, 3)),
+        F.substring(h, 17, 4), F.substring(h, 21, 12),
+    )
+
+
+def generate_events(spark: SparkSession, rows: int, days: int, seed: int, end_date: date) -> DataFrame:
+    """``rows`` clean events spread uniformly over the ``days`` days before
+    ``end_date`` (UTC midnight), with ``_row`` and ``_source_date``."""
+    end = int(datetime(end_date.year, end_date.month, end_date.day, tzinfo=timezone.utc).timestamp())
+    span = days * 86_400
+    r = F.col("id")
+    ts = F.timestamp_seconds(F.lit(end - span) + F.floor(uniform(seed, "time", r) * span).cast("long"))
+    etype = weighted(uniform(seed, "type", r), EVENT_TYPE_WEIGHTS)
+    base = spark.range(rows).select(
+        r.alias("_row"),
+        ts.alias("_ts"),
+        etype.alias("event_type"),
+    )
+    r = F.col("_row")
+    with_product = F.col("event_type").isin("click", "purchase")
+    value = F.round(
+        F.lit(VALUE_SHIFT)
+        - F.lit(VALUE_SCALE) * (F.log(1 - uniform(seed, "v1", r)) + F.log(1 - uniform(seed, "v2", r))),
+        2,
+    )
+    payload = F.struct(
+        pick(uniform(seed, "page", r), PAGES).alias("page"),
+        pick(uniform(seed, "ref", r), REFERRERS).alias("referrer"),
+        F.when(with_product, F.format_string("sku_%04d", (F.floor(uniform(seed, "sku", r) * PRODUCTS) + 1).cast("int"))).alias("product_id"),
+        F.when(F.col("event_type") == "purchase", value).alias("value"),
+    )
+    return base.select(
+        "_row",
+        _uuid_text(seed, r).alias("event_id"),
+        F.format_string("user_%06d", (F.floor(uniform(seed, "user", r) * USERS) + 1).cast("int")).alias("user_id"),
+        "event_type",
+        F.when(F.col("event_type") == "purchase", F.lit("transactional")).otherwise(F.lit("engagement")).alias("event_category"),
+        F.date_format("_ts", "yyyy-MM-dd'T'HH:mm:ss'Z'").alias("event_timestamp"),
+        F.format_string("sess_%06d", (F.floor(uniform(seed, "sess", r) * SESSIONS) + 1).cast("int")).alias("session_id"),
+        weighted(uniform(seed, "country", r), COUNTRY_WEIGHTS).alias("country_code"),
+        weighted(uniform(seed, "device", r), DEVICE_WEIGHTS).alias("device_type"),
+        (uniform(seed, "bot", r) < F.lit(BOT_RATE)).alias("is_bot"),
+        F.to_json(payload).alias("payload"),
+        F.to_date("_ts").alias("_source_date"),
+    )
+
+
+_GOLDEN = (math.sqrt(5) - 1) / 2
+
+
+def _multiplier(n: int, rule: int) -> int:
+    """A multiplier coprime to ``n``, spread over 1..n-1 by the golden ratio
+    so that different rules get unrelated permutations."""
+    a = max(1, int(n * ((rule * _GOLDEN + 0.5 * _GOLDEN) % 1.0)))
+    while math.gcd(a, n) != 1:
+        a += 1
+    return a
+
+
+def selected(row: Column, n: int, rate: float, rule: int, shift: int) -> Column:
+    """True for exactly ``int(n * rate)`` of the rows 0..n-1: an affine
+    permutation of the row number falls below that count."""
+    a = _multiplier(n, rule)
+    return F.pmod(F.lit(a) * row + F.lit(shift % n if n else 0), F.lit(n)) < F.lit(int(n * rate))
+
+
+def inject_quality_issues(
+    events: DataFrame, seed: int, null_rate: float = 0.03, malformed_rate: float = 0.01, duplicate_rate: float = 0.02
+) -> DataFrame:
+    """Null one of country, device or category in ``null_rate`` of the rows,
+    replace the time with a bad text in ``malformed_rate`` of them, then
+    append copies of ``duplicate_rate`` of them (``_copy`` 1)."""
+    n = events.count()
+    r = F.col("_row")
+    which = F.floor(uniform(seed, "nullfield", r) * 3)
+    nulls = selected(r, n, null_rate, 1, seed)
+    damaged = events
+    for k, col in enumerate(("country_code", "device_type", "event_category")):
+        damaged = damaged.withColumn(col, F.when(nulls & (which == k), F.lit(None)).otherwise(F.col(col)))
+    bad = selected(r, n, malformed_rate, 2, seed * 7 + 1)
+    damaged = damaged.withColumn(
+        "event_timestamp", F.when(bad, pick(uniform(seed, "badtime", r), BAD_TIMES)).otherwise(F.col("event_timestamp"))
+    ).withColumn("_copy", F.lit(0))
+    copies = damaged.where(selected(r, n, duplicate_rate, 3, seed * 13 + 5)).withColumn("_copy", F.lit(1))
+    return damaged.unionByName(copies)
+
+
+def write_generated_jsonl(events: DataFrame, output_dir: str) -> DataFrame:
+    """Write generated events as JSON lines under ``date=YYYY-MM-DD`` folders
+    of their true date (not a record field), each date's originals in row
+    order followed by its copies; returns lines per date."""
+    from clickweave.sources.jsonl import event_json_line
+
+    dated = events.withColumn("date", F.col("_source_date"))
+    laid_out = dated.repartitionByRange("date", "_copy", "_row").sortWithinPartitions("date", "_copy", "_row")
+    (
+        laid_out.select(event_json_line(laid_out).alias("value"), "date")
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy("date")
+        .text(output_dir)
+    )
+    return dated.groupBy("date").agg(F.count(F.lit(1)).alias("lines"))

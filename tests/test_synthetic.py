@@ -1,0 +1,72 @@
+"""Synthetic events: exact defect counts, layout independence, and a full
+round trip through JSON Lines files and the batch run."""
+
+import datetime
+
+import pytest
+from pyspark.sql import functions as F
+
+from clickweave.plans import batch
+from clickweave.session import run_folder
+from clickweave.sources import synthetic
+
+END = datetime.date(2026, 5, 1)
+
+
+@pytest.fixture(scope="module")
+def generated(spark):
+    return synthetic.inject_quality_issues(synthetic.generate_events(spark, 10_000, 30, 7, END), 7)
+
+
+def test_defect_counts_are_exact(generated):
+    originals = generated.where(F.col("_copy") == 0)
+    assert originals.count() == 10_000
+    assert generated.where(F.col("_copy") == 1).count() == 200
+    assert originals.where(F.col("event_timestamp").isin(*synthetic.BAD_TIMES)).count() == 100
+    nulled = originals.where(F.col("country_code").isNull() | F.col("device_type").isNull() | F.col("event_category").isNull())
+    assert nulled.count() == 300
+
+
+def test_defects_hit_unrelated_rows(generated):
+    originals = generated.where(F.col("_copy") == 0)
+    bad = originals.where(F.col("event_timestamp").isin(*synthetic.BAD_TIMES)).select("_row")
+    copied = generated.where(F.col("_copy") == 1).select("_row")
+    # 100 damaged and 200 copied rows out of 10,000: about 2 in common.
+    assert bad.join(copied, "_row").count() <= 8
+
+
+def test_layout_does_not_change_values(spark):
+    a = synthetic.generate_events(spark, 3_000, 10, 3, END)
+    b = synthetic.generate_events(spark, 3_000, 10, 3, END).repartition(7)
+    assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
+
+
+def test_distributions_and_shapes(generated):
+    n = generated.count()
+    share = {r[0]: r[1] / n for r in generated.groupBy("event_type").count().collect()}
+    assert abs(share["page_view"] - 0.58) < 0.03 and abs(share["purchase"] - 0.05) < 0.015
+    times = generated.where(~F.col("event_timestamp").isin(*synthetic.BAD_TIMES))
+    bounds = times.agg(F.min("_source_date"), F.max("_source_date")).collect()[0]
+    assert bounds[0] >= END - datetime.timedelta(days=30) and bounds[1] < END
+    assert generated.where(F.col("event_type").isin("click", "purchase") & ~F.col("payload").contains("product_id")).count() == 0
+
+
+def test_round_trip_through_files_and_batch(spark, generated):
+    out = run_folder(spark, "synthetic")
+    counts = {str(r["date"]): r["lines"] for r in synthetic.write_generated_jsonl(generated, f"{out}/raw").collect()}
+    assert sum(counts.values()) == 10_200
+    audit = batch.run_batch_from_files(spark, f"{out}/raw", f"{out}/tables", f"{out}/audit").collect()[0]
+    dropped, written = audit["rows_dropped"], audit["rows_written"]
+    assert audit["rows_ingested"] == 10_200
+    removed = sum(dropped[k] for k in ("malformed_timestamp", "duplicate_event_id", "bot_traffic",
+                                       "invalid_event_type", "invalid_device_type", "null_device_type_dropped"))
+    assert written["cleaned_events"] + removed == 10_200
+    assert dropped["invalid_event_type"] == 0 and dropped["invalid_device_type"] == 0
+    bad = generated.where(F.col("event_timestamp").isin(*synthetic.BAD_TIMES)).count()
+    assert dropped["malformed_timestamp"] == bad
+
+
+def test_no_files_fails_before_writing(spark):
+    out = run_folder(spark, "nofiles")
+    with pytest.raises(FileNotFoundError):
+        batch.run_batch_from_files(spark, f"{out}/missing", f"{out}/tables", f"{out}/audit")
