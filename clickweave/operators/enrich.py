@@ -117,13 +117,27 @@ def prepare_survivors(survivors: DataFrame) -> DataFrame:
     return df.withColumn("date", utc_date(F.col("event_ts"))).withColumn("hour", utc_hour(F.col("event_ts")))
 
 
-def finish_cleaned(prepared: DataFrame, extra: Sequence[str] = ()) -> DataFrame:
+def finish_cleaned(prepared: DataFrame, extra: Sequence[str] = (), position: Sequence[str] = ("source_file", "line_no")) -> DataFrame:
     """Session minutes and class, sequence numbers, then the 17 cleaned
-    columns (and ``extra`` ones).  ``prepared`` is read several times, so
-    pass a staged frame."""
-    df = attach_sessions(prepared)
-    df = with_sequence_number(df)
-    return df.select(*CLEANED_COLUMNS, *extra)
+    columns (and ``extra`` ones).
+
+    Both are computed on a narrow projection (position, session, user, date,
+    time, id) and joined back once on the row's unique ``position``, so the
+    wide rows cross the network once instead of once per key.  ``prepared``
+    is read several times, so pass a staged frame.
+    """
+    pos = list(position)
+    if not all(c in prepared.columns for c in pos):
+        prepared = prepared.withColumn("_row", F.monotonically_increasing_id())
+        pos = ["_row"]
+    narrow = prepared.select(*pos, "session_id", "user_id", "date", "event_ts", "event_id")
+    stats = session_stats(narrow).select("session_id", "session_duration_minutes", "session_duration_bucket")
+    by_session = narrow.select(*pos, "session_id").join(stats, on="session_id", how="left").drop("session_id")
+    sequenced = with_sequence_number(narrow.select(*pos, "user_id", "date", "event_ts", "event_id")).select(
+        *pos, "event_sequence_number"
+    )
+    derived = by_session.join(sequenced, on=pos, how="inner")
+    return prepared.join(derived, on=pos, how="inner").select(*CLEANED_COLUMNS, *extra)
 
 
 def survivors_of(tagged: DataFrame) -> DataFrame:
