@@ -13,11 +13,17 @@ from pathlib import Path
 _HERE = Path(__file__).parent
 
 # What each SQL file reads besides the input tables, in build order.
-_RAW = ("tagged_events",)
-_CLEAN = ("tagged_events", "clean_events")
+_RAW = ("landed_events", "tagged_events")
+_CLEAN = (*_RAW, "cleaned_rows", "clean_events")
 DEPENDS = {
-    "tagged_events": (),
-    "clean_events": _RAW,
+    "landed_events": (),
+    "tagged_events": ("landed_events",),
+    "cleaned_rows": _RAW,
+    "clean_events": (*_RAW, "cleaned_rows"),
+    "merge_late_events": (("landed_events", "landed_merged"), "tagged_events", "cleaned_rows"),
+    "resume_after_stop": (("landed_events", "landed_by_arrival"), "tagged_events", "cleaned_rows"),
+    "write_events_jsonl": (),
+    "file_arrival_lag": _RAW,
     "quality_report": _RAW,
     "parse_event_time": _RAW,
     "dedup_keep_first": _RAW,
@@ -48,7 +54,8 @@ CHECKED = (
     "top_products_daily", "product_conversion", "revenue_running_total", "purchase_value_stats",
     "purchase_last_click", "country_device_rollup", "referrer_attribution", "cart_abandonment",
     "page_transitions", "inactivity_sessions", "event_gap_stats", "common_type_paths", "retention_cohorts",
-    "rolling_active_users", "hourly_volume_moving_sum",
+    "rolling_active_users", "hourly_volume_moving_sum", "merge_late_events", "resume_after_stop",
+    "write_events_jsonl", "file_arrival_lag",
 )
 
 
@@ -56,16 +63,19 @@ def _text(name: str) -> str:
     return (_HERE / f"{name}.sql").read_text()
 
 
-def _chain(name: str) -> list[str]:
-    order: list[str] = []
+def _chain(name: str) -> list[tuple[str, str]]:
+    """(view name, file name) pairs a report reads, in build order; an entry
+    may swap in another file under a view's name (another input or order)."""
+    order: list[tuple[str, str]] = []
     for dep in DEPENDS.get(name, _CLEAN):
-        if dep not in order:
-            order.append(dep)
+        pair = dep if isinstance(dep, tuple) else (dep, dep)
+        if pair not in order:
+            order.append(pair)
     return order
 
 
 def duckdb_sql(name: str) -> str:
     """One DuckDB statement computing the report ``name``."""
-    parts = [*_chain(name), name]
-    ctes = ",\n".join(f"{d} AS (\n{_text(d)}\n)" for d in parts)
+    parts = [*_chain(name), (name, name)]
+    ctes = ",\n".join(f"{view} AS (\n{_text(file)}\n)" for view, file in parts)
     return f"WITH {ctes}\nSELECT * FROM {name}"

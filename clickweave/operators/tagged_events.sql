@@ -6,7 +6,7 @@ WITH parts AS (
         try_strptime(substr(event_timestamp, 1, 19), '%Y-%m-%dT%H:%M:%S') AS base_ts,
         regexp_extract(event_timestamp, '\.(\d{1,6})', 1) AS frac,
         regexp_extract(event_timestamp, '(Z|[+-]\d{2}:\d{2})$', 1) AS zone
-    FROM raw_events r
+    FROM landed_events r
 ),
 timed AS (
     SELECT * EXCLUDE (shape_ok, base_ts, frac, zone, off_min, zone_ok),
@@ -26,7 +26,7 @@ timed AS (
         FROM parts
     )
 )
-SELECT * EXCLUDE (arrival),
+SELECT * EXCLUDE (arrival, _a1, _a2, _a3),
     CASE WHEN event_ts IS NULL THEN 'malformed_timestamp'
          WHEN arrival > 1 THEN 'duplicate_event_id'
          WHEN coalesce(is_bot, false) THEN 'bot_traffic'
@@ -35,6 +35,6 @@ SELECT * EXCLUDE (arrival),
          WHEN device_type NOT IN ('mobile', 'web', 'tablet') THEN 'invalid_device_type'
     END AS failed_rule
 FROM (
-    SELECT *, row_number() OVER (PARTITION BY event_id, event_ts IS NULL ORDER BY source_file, line_no) AS arrival
+    SELECT *, row_number() OVER (PARTITION BY event_id, event_ts IS NULL ORDER BY _a1, _a2, _a3) AS arrival
     FROM timed
 )
