@@ -79,3 +79,11 @@ def duckdb_sql(name: str) -> str:
     parts = [*_chain(name), (name, name)]
     ctes = ",\n".join(f"{view} AS (\n{_text(file)}\n)" for view, file in parts)
     return f"WITH {ctes}\nSELECT * FROM {name}"
+
+
+def compose(parts, body_sql: str) -> str:
+    """One DuckDB statement: the views ``parts`` ((view, file) pairs from
+    this folder, in build order) followed by ``body_sql``."""
+    ctes = [f"{view} AS (\n{_text(file)}\n)" for view, file in parts]
+    ctes.append(f"_result AS (\n{body_sql}\n)")
+    return "WITH " + ",\n".join(ctes) + "\nSELECT * FROM _result"
