@@ -1,8 +1,9 @@
 """DuckDB formulations of the reports, kept beside the Spark code as an
 independent check of it.
 
-Each ``<name>.sql`` file in this folder reads views named after the tables
-(``raw_events`` and friends) or after other files here; :func:`duckdb_sql`
+Each ``<name>.sql`` file in this folder (or, for the line readers, in the
+sources folder) reads views named after the tables (``raw_events`` and
+friends) or after other files; :func:`duckdb_sql`
 chains the files a report depends on into one statement.
 """
 
@@ -23,6 +24,8 @@ DEPENDS = {
     "merge_late_events": (("landed_events", "landed_merged"), "tagged_events", "cleaned_rows"),
     "resume_after_stop": (("landed_events", "landed_by_arrival"), "tagged_events", "cleaned_rows"),
     "write_events_jsonl": (),
+    "corrupt_line_quarantine": (),
+    "check_required_columns": (),
     "file_arrival_lag": _RAW,
     "quality_report": _RAW,
     "parse_event_time": _RAW,
@@ -55,12 +58,19 @@ CHECKED = (
     "purchase_last_click", "country_device_rollup", "referrer_attribution", "cart_abandonment",
     "page_transitions", "inactivity_sessions", "event_gap_stats", "common_type_paths", "retention_cohorts",
     "rolling_active_users", "hourly_volume_moving_sum", "merge_late_events", "resume_after_stop",
-    "write_events_jsonl", "file_arrival_lag",
+    "write_events_jsonl", "file_arrival_lag", "corrupt_line_quarantine", "check_required_columns",
 )
 
 
+# Formulations of the line readers sit beside them in the sources package.
+_SOURCES = _HERE.parent / "sources"
+
+
 def _text(name: str) -> str:
-    return (_HERE / f"{name}.sql").read_text()
+    path = _HERE / f"{name}.sql"
+    if not path.exists():
+        path = _SOURCES / f"{name}.sql"
+    return path.read_text()
 
 
 def _chain(name: str) -> list[tuple[str, str]]:
