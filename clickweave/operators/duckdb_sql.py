@@ -26,6 +26,7 @@ DEPENDS = {
     "write_events_jsonl": (),
     "corrupt_line_quarantine": (),
     "check_required_columns": (),
+    "line_schema_drift": (),
     "file_arrival_lag": _RAW,
     "quality_report": _RAW,
     "parse_event_time": _RAW,
@@ -59,6 +60,7 @@ CHECKED = (
     "page_transitions", "inactivity_sessions", "event_gap_stats", "common_type_paths", "retention_cohorts",
     "rolling_active_users", "hourly_volume_moving_sum", "merge_late_events", "resume_after_stop",
     "write_events_jsonl", "file_arrival_lag", "corrupt_line_quarantine", "check_required_columns",
+    "line_schema_drift",
 )
 
 
