@@ -27,6 +27,7 @@ DEPENDS = {
     "corrupt_line_quarantine": (),
     "check_required_columns": (),
     "line_schema_drift": (),
+    "clean_app_events": (("landed_events", "landed_app"), "tagged_events", "cleaned_rows"),
     "file_arrival_lag": _RAW,
     "quality_report": _RAW,
     "parse_event_time": _RAW,
@@ -60,7 +61,7 @@ CHECKED = (
     "page_transitions", "inactivity_sessions", "event_gap_stats", "common_type_paths", "retention_cohorts",
     "rolling_active_users", "hourly_volume_moving_sum", "merge_late_events", "resume_after_stop",
     "write_events_jsonl", "file_arrival_lag", "corrupt_line_quarantine", "check_required_columns",
-    "line_schema_drift",
+    "line_schema_drift", "clean_app_events",
 )
 
 
