@@ -46,6 +46,7 @@ DEPENDS = {
     "sessions_crossing_midnight": (*_CLEAN, "session_durations"),
     "hourly_event_volume": _CLEAN,
     "hourly_volume_moving_sum": (*_CLEAN, "hourly_event_volume"),
+    "hourly_volume_anomalies": (*_CLEAN, "hourly_event_volume", "hourly_volume_moving_sum"),
 }
 
 # Reports with a DuckDB formulation in this folder.
@@ -61,7 +62,7 @@ CHECKED = (
     "page_transitions", "inactivity_sessions", "event_gap_stats", "common_type_paths", "retention_cohorts",
     "rolling_active_users", "hourly_volume_moving_sum", "merge_late_events", "resume_after_stop",
     "write_events_jsonl", "file_arrival_lag", "corrupt_line_quarantine", "check_required_columns",
-    "line_schema_drift", "clean_app_events",
+    "line_schema_drift", "clean_app_events", "hourly_volume_anomalies",
 )
 
 
