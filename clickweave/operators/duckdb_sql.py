@@ -62,7 +62,7 @@ CHECKED = (
     "page_transitions", "inactivity_sessions", "event_gap_stats", "common_type_paths", "retention_cohorts",
     "rolling_active_users", "hourly_volume_moving_sum", "merge_late_events", "resume_after_stop",
     "write_events_jsonl", "file_arrival_lag", "corrupt_line_quarantine", "check_required_columns",
-    "line_schema_drift", "clean_app_events", "hourly_volume_anomalies",
+    "line_schema_drift", "clean_app_events", "hourly_volume_anomalies", "funnel_time_to_purchase",
 )
 
 
