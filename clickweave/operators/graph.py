@@ -4,6 +4,8 @@ aggregates, with lineage cut through the shared checkpoint folder."""
 
 from __future__ import annotations
 
+import itertools
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -30,35 +32,34 @@ def session_links(cleaned: DataFrame, max_users: int = 10) -> tuple[DataFrame, D
     return users, both
 
 
-def connected_components(vertices: DataFrame, edges: DataFrame, max_rounds: int = 100) -> DataFrame:
-    """Smallest vertex id of each vertex's component (min-label propagation
-    with pointer jumping).  ``vertices``: column ``id``; ``edges``: columns
-    ``src``, ``dst`` in both directions.  Each round is a few joins and a
-    count of changed labels; the label table is checkpointed every round."""
+def connected_components(vertices: DataFrame, edges: DataFrame) -> DataFrame:
+    """Smallest vertex id of each vertex's component.  ``vertices``: column
+    ``id``; ``edges``: columns ``src``, ``dst`` in both directions.
+
+    Each round joins every vertex to its smallest neighbour, or to where that one
+    goes, and then contracts the graph: edges run between joined vertices, once
+    each, and edges inside one vanish.  It ends when no edge is left, so even a
+    dense component soon has few edges.  Each round's tables are checkpointed.
+    """
     labels = cut_lineage(vertices.select("id", F.col("id").alias("label")))
-    adjacency = cut_lineage(edges)
-    for _ in range(max_rounds):
-        heard = (
-            adjacency.join(labels.withColumnRenamed("id", "dst"), on="dst")
-            .groupBy("src")
-            .agg(F.min("label").alias("_m"))
-            .withColumnRenamed("src", "id")
-        )
-        spread = labels.join(heard, on="id", how="left").select(
-            "id", F.least("label", F.coalesce("_m", "label")).alias("label")
+    edges = cut_lineage(edges.select("src", "dst").where("src != dst").distinct())
+    while not edges.isEmpty():
+        up = edges.groupBy("src").agg(F.min("dst").alias("_low")).select("src", F.least("src", "_low").alias("up"))
+        further = up.select(F.col("src").alias("up"), F.col("up").alias("_further"))
+        moves = cut_lineage(up.join(further, "up").select("src", F.col("_further").alias("up")))
+        labels = cut_lineage(
+            labels.join(moves.withColumnRenamed("src", "label"), "label", "left").select(
+                "id", F.coalesce("up", "label").alias("label")
+            )
         )
-        # Pointer jumping: adopt the label of your label.
-        parent = spread.select(F.col("id").alias("label"), F.col("label").alias("_pl"))
-        jumped = spread.join(parent, on="label", how="left").select(
-            "id", F.least("label", F.coalesce("_pl", "label")).alias("label")
+        edges = cut_lineage(
+            edges.join(moves, "src")
+            .select(F.col("up").alias("_src"), "dst")
+            .join(moves.select(F.col("src").alias("dst"), "up"), "dst")
+            .where("_src != up")
+            .select(F.col("_src").alias("src"), F.col("up").alias("dst"))
+            .distinct()
         )
-        jumped = cut_lineage(jumped)
-        changed = jumped.join(labels.withColumnRenamed("label", "_old"), on="id").where(
-            F.col("label") != F.col("_old")
-        ).count()
-        labels = jumped
-        if changed == 0:
-            break
     return labels
 
 
@@ -73,13 +74,13 @@ def user_identity_components(cleaned: DataFrame, max_users: int = 10) -> DataFra
 
 
 def page_rank(
-    transitions: DataFrame, damping: float = 0.85, tol: float = 1e-12, max_rounds: int = 300, check_every: int = 5
+    transitions: DataFrame, damping: float = 0.85, tol: float = 1e-12, check_every: int = 5
 ) -> DataFrame:
     """PageRank of the page navigation graph (input: page_transitions).
 
     Nodes are all pages in the transitions; edges exclude self-moves and are
     weighted by their counts; pages without out-edges spread their rank
-    evenly.  Power iteration until the L1 change is below ``tol``.
+    evenly.  Power iteration until no page's rank changes by more than ``tol`` of itself.
     """
     spark = transitions.sparkSession
     nodes = cut_lineage(
@@ -98,8 +99,8 @@ def page_rank(
         )
     )
     has_out = cut_lineage(out.select(F.col("from_page").alias("page")).withColumn("_has_out", F.lit(True)))
-    rank = cut_lineage(nodes.withColumn("rank", F.lit(1.0 / n)))
-    for i in range(1, max_rounds + 1):
+    rank = cut_lineage(nodes.withColumn("rank", F.lit(1.0 / max(1, n))))
+    for i in itertools.count(1):
         dangling = (
             rank.join(has_out, on="page", how="left_anti").agg(F.coalesce(F.sum("rank"), F.lit(0.0))).collect()[0][0]
         )
@@ -117,7 +118,7 @@ def page_rank(
         if i % check_every == 0:
             delta = (
                 new.join(rank.withColumnRenamed("rank", "_old"), on="page")
-                .agg(F.sum(F.abs(F.col("rank") - F.col("_old"))))
+                .agg(F.coalesce(F.max(F.abs(F.col("rank") / F.col("_old") - 1)), F.lit(0.0)))
                 .collect()[0][0]
             )
             rank = new
