@@ -107,7 +107,8 @@ def anchors(prints: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 def links_at_anchors(keys: np.ndarray, prints: np.ndarray, most_bits: int) -> tuple[np.ndarray, np.ndarray]:
     """Links between fingerprints at the same anchor (``keys`` are sorted).
     Every pair at an anchor is compared; of the pairs found, as many are
-    returned as connect each group, so a dense group of n gives n - 1."""
+    returned as connect each group to its first member, so a dense group of n
+    gives n - 1."""
     root = np.arange(len(keys))
     at, lag = np.arange(len(keys)), 1
     while len(at := at[at + lag < len(keys)]) and len(at := at[keys[at] == keys[at + lag]]):
@@ -159,7 +160,7 @@ def fingerprint_links(prints: DataFrame, most_bits: int = MOST_BITS) -> DataFram
         yield found(keys, values)
 
     at_anchors = prints.select("print").mapInArrow(copy_out, "anchor long, print long")
-    links = at_anchors.repartition("anchor").sortWithinPartitions("anchor").mapInArrow(compare, "src long, dst long")
+    links = at_anchors.repartition("anchor").sortWithinPartitions("anchor", "print").mapInArrow(compare, "src long, dst long")
     both = F.explode(F.array(F.struct("src", "dst"), F.struct(F.col("dst").alias("src"), F.col("src").alias("dst"))))
     return links.distinct().select(both.alias("link")).select("link.src", "link.dst")
 
