@@ -10,6 +10,7 @@ for some documents skips all other stripes.
 from __future__ import annotations
 
 import os
+import re
 import zlib
 from collections.abc import Iterator
 from functools import lru_cache
@@ -25,15 +26,12 @@ TOKENIZER_FILE = "byte_bpe_50k.json"
 END_ID = 0
 STRIPE_BYTES = 64 << 20
 ROWS_PER_INDEX = 1000
-CHARS_AT_ONCE = 1 << 20
-
-
-@lru_cache(maxsize=2)
-def _tokenizer(path: str):
-    os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs a task on each core
-    from tokenizers import Tokenizer
-
-    return Tokenizer.from_file(path)
+TEXTS_AT_ONCE = 200
+WORD = re.compile(r"[ \n]*[^\W_]+(?=[.,;:!?])|[ \n]*[^ \n]+|[ \n]+")
+OTHER_SPACE = re.compile(r"[\t\r\v\f\x1c-\x1f\x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]")
+# Words remembered by a worker, and the longest of them.
+MOST_KNOWN = 600_000
+LONGEST_KNOWN = 40
 
 
 def tokenizer_path() -> str:
@@ -41,19 +39,60 @@ def tokenizer_path() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
 
 
-def encode(texts: list[str | None], path: str) -> list[np.ndarray]:
-    """Token ids of each text, and the end id.  Null counts as empty."""
-    found: list[np.ndarray] = []
-    at = 0
-    while at < len(texts):
-        end, chars = at, 0
-        while end < len(texts) and (end == at or chars < CHARS_AT_ONCE):
-            chars += len(texts[end] or "")
-            end += 1
-        batch = _tokenizer(path).encode_batch_fast([t or "" for t in texts[at:end]], add_special_tokens=False)
-        found += [np.array([*e.ids, END_ID], np.int32) for e in batch]
-        at = end
-    return found
+class Encoder:
+    """Token ids by the ``tokenizers`` library, with a memory for words.
+
+    Byte-level vocabularies never join a word with white space or punctuation
+    after it, so a text's ids are those of its words, each with the spaces and
+    line ends before it, one after another.  Each word is encoded once while it
+    is remembered.  Texts with other white space, whose runs may be cut
+    elsewhere, are encoded whole.
+    """
+
+    def __init__(self, path: str):
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs a task on each core
+        from tokenizers import Tokenizer
+
+        self.tokenizer = Tokenizer.from_file(path)
+        (self.line_end,) = self._ids("\n")
+        self.known: dict[str, bytes] = {}
+
+    def _ids(self, text: str) -> np.ndarray:
+        return np.array(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, "<i4")
+
+    def _learn(self, words: list[str]) -> None:
+        """Encode words, those without line ends all at once, one to a line."""
+        plain = [w for w in words if "\n" not in w and not w.isspace() and not OTHER_SPACE.search(w)]
+        ids = self._ids("\n".join(plain))
+        ends = [*(np.flatnonzero(ids == self.line_end) * 4).tolist(), 4 * len(ids)]
+        raw, start = ids.tobytes(), 0
+        for word, end in zip(plain, ends, strict=True) if plain else ():
+            self.known[word] = raw[start:end]
+            start = end + 4
+        for word in words:
+            if word not in self.known:
+                self.known[word] = self._ids(word).tobytes()
+
+    def encode(self, texts: list[str | None]) -> list[np.ndarray]:
+        """Ids of each text, and the end id.  Null counts as empty."""
+        parts = [[t] if OTHER_SPACE.search(t) else WORD.findall(t) for t in (t or "" for t in texts)]
+        words = set().union(*parts)
+        if len(self.known) > MOST_KNOWN:
+            self.known = {w: self.known[w] for w in words if w in self.known}
+        new = [w for w in words if w not in self.known]
+        self._learn(new)
+        end = np.array([END_ID], "<i4").tobytes()
+        ids = [np.frombuffer(b"".join(map(self.known.__getitem__, p)) + end, "<i4") for p in parts]
+        for word in new:
+            if len(word) > LONGEST_KNOWN:
+                del self.known[word]
+        return ids
+
+
+@lru_cache(maxsize=1)
+def _encoder(path: str) -> Encoder:
+    """One for all tasks of a Python worker, which then share known words."""
+    return Encoder(path)
 
 
 def write_tokens(docs: DataFrame, path: str, tokenizer: str | None = None) -> None:
@@ -68,11 +107,11 @@ def write_tokens(docs: DataFrame, path: str, tokenizer: str | None = None) -> No
     field = docs.schema["doc_id"]
 
     def tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        row = 0
+        row, encoder = 0, _encoder(vocabulary)
         for batch in batches:
-            for at in range(0, batch.num_rows, 1000):
-                part = batch.slice(at, 1000)
-                ids = encode(part.column(1).to_pylist(), vocabulary)
+            for at in range(0, batch.num_rows, TEXTS_AT_ONCE):
+                part = batch.slice(at, TEXTS_AT_ONCE)
+                ids = encoder.encode(part.column(1).to_pylist())
                 ends = pa.array(np.cumsum([0, *map(len, ids)]), pa.int32())
                 lists = pa.ListArray.from_arrays(ends, pa.array(np.concatenate(ids), pa.int32()))
                 rows = pa.array(np.arange(row, row := row + part.num_rows))
