@@ -22,24 +22,28 @@ def with_json_value(df: DataFrame, text: Column, out: str) -> DataFrame:
     projection so that it runs once per row (the parsed value is read twice
     and Spark does not repeat an expensive expression across projections).
     """
-    staged = df.withColumn("_wrapped", F.try_parse_json(F.concat(F.lit("["), text, F.lit("]"))))
-    first = F.variant_get(F.col("_wrapped"), "$[0]", "variant")
-    single = first.isNotNull() & F.variant_get(F.col("_wrapped"), "$[1]", "variant").isNull()
-    return staged.withColumn(out, F.when(single, first)).drop("_wrapped")
+    staged = df.withColumn("_wrapped", _sealed(text))
+    return staged.withColumn(out, _single(F.col("_wrapped"), text)).drop("_wrapped")
 
 
 def parse_json_value(text: Column) -> Column:
     """Variant of ``text`` when it is exactly one JSON value, else null.
 
     Spark's JSON parser stops after the first complete value and ignores
-    whatever follows, so the text is parsed inside ``[`` ... ``]``: trailing
-    junk then breaks the array or adds a second element.  Surrounding white
-    space is allowed.
+    whatever follows, so the text is parsed as the first element of an array
+    whose second is the text's own hash: anything after the value then hides or
+    displaces the hash.  Surrounding white space is allowed.
     """
-    wrapped = F.try_parse_json(F.concat(F.lit("["), text, F.lit("]")))
-    first = F.variant_get(wrapped, "$[0]", "variant")
-    single = first.isNotNull() & F.variant_get(wrapped, "$[1]", "variant").isNull()
-    return F.when(single, first)
+    return _single(_sealed(text), text)
+
+
+def _sealed(text: Column) -> Column:
+    return F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), F.xxhash64(text).cast("string"), F.lit("]")))
+
+
+def _single(sealed: Column, text: Column) -> Column:
+    whole = F.try_variant_get(sealed, "$[1]", "long") == F.xxhash64(text)
+    return F.when(whole, F.variant_get(sealed, "$[0]", "variant"))
 
 
 def _object_shaped(text: Column) -> Column:

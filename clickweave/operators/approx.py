@@ -77,7 +77,7 @@ def approx_top_pages(
     """
     views = cleaned.where((F.col("event_type") == "page_view") & F.col("page").isNotNull()).select("page")
     summary = views.stat.freqItems(["page"], support).collect()[0][0]
-    candidates = [p for p in summary if p is not None][: int(1 / support) + 1]
+    candidates = [p for p in summary if p is not None]
     total = views.agg(F.count(F.lit(1)).alias("n"))
     counts = views.where(F.col("page").isin(candidates)).groupBy("page").agg(F.count(F.lit(1)).alias("approx_views"))
     n = total.collect()[0]["n"]

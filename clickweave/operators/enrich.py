@@ -86,10 +86,13 @@ def session_stats(events: DataFrame) -> DataFrame:
 def attach_sessions(events: DataFrame) -> DataFrame:
     """Left-join each event to its session's minutes and class.
 
-    Sessions grow with the data, so this is a shuffle join; adaptive
-    execution splits the partition of a hot session id on the event side.
+    Sessions grow with the data, so this is a shuffle join.  The session table
+    is staged first: adaptive execution splits the events of a hot session id
+    only if no aggregate lies between the join and the other side's shuffle.
     """
-    stats = session_stats(events).select("session_id", "session_duration_minutes", "session_duration_bucket")
+    stats = stage(
+        session_stats(events).select("session_id", "session_duration_minutes", "session_duration_bucket"), "session-stats"
+    )
     return events.join(stats, on="session_id", how="left")
 
 

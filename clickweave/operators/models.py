@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from clickweave.operators.enrich import utc_date
 from clickweave.operators.quality import with_event_time
 from clickweave.operators.summaries import is_purchase
+from clickweave.session import stage
 
 # ---------------------------------------------------------------- segments
 
@@ -45,7 +46,7 @@ def _nearest(cols, centers) -> Column:
     return pick
 
 
-def kmeans_segments(features: DataFrame, cols, k: int = 5, seeds=(7, 11, 23), max_refine: int = 50) -> DataFrame:
+def kmeans_segments(features: DataFrame, cols, k: int = 5, seeds=(7, 11, 23)) -> DataFrame:
     """Cluster rows into ``k`` segments: Spark ML k-means (k-means||) from a
     few seeds, keep the lowest cost, then Lloyd steps until every row is
     nearest to its own segment's mean."""
@@ -56,19 +57,16 @@ def kmeans_segments(features: DataFrame, cols, k: int = 5, seeds=(7, 11, 23), ma
         cost = model.summary.trainingCost
         if best is None or cost < best[0]:
             best = (cost, [list(c) for c in model.clusterCenters()])
-    centers = best[1]
-    seg = features.withColumn("segment", _nearest(cols, centers))
-    for _ in range(max_refine):
+    centers, changed = best[1], True
+    while changed:
+        seg = features.withColumn("segment", _nearest(cols, centers))
         means = seg.groupBy("segment").agg(*(F.avg(c).alias(c) for c in cols)).collect()
-        new_centers = list(centers)
+        moved = list(centers)
         for r in means:
-            new_centers[r["segment"]] = [r[c] for c in cols]
-        moved = max(abs(a - b) for old, new in zip(centers, new_centers) for a, b in zip(old, new))
-        centers = new_centers
-        seg = features.withColumn("segment", _nearest(cols, centers))
-        if moved == 0.0:
-            break
-    return seg
+            moved[r["segment"]] = [r[c] for c in cols]
+        changed = not seg.where(F.col("segment") != _nearest(cols, moved)).isEmpty()
+        centers = moved
+    return features.withColumn("segment", _nearest(cols, centers))
 
 
 def user_kmeans_segments(lifetime: DataFrame, k: int = 5) -> DataFrame:
@@ -81,7 +79,7 @@ def user_kmeans_segments(lifetime: DataFrame, k: int = 5) -> DataFrame:
         F.col("purchases").cast("double").alias("f_purchases"),
         F.log1p("purchase_total").alias("f_spend"),
     )
-    scaled = standardised(feats, SEGMENT_FEATURES)
+    scaled = stage(standardised(feats, SEGMENT_FEATURES), "segment-features")
     return kmeans_segments(scaled, SEGMENT_FEATURES, k).select("user_id", F.col("segment").cast("int"))
 
 
@@ -228,10 +226,13 @@ def score_propensity(model, feats: DataFrame) -> DataFrame:
     )
 
 
-def purchase_propensity(cleaned: DataFrame) -> DataFrame:
+def purchase_propensity(cleaned: DataFrame, last_day: str) -> DataFrame:
     """Per active (user_id, date): probability of a purchase the next day,
-    from a logistic regression trained on the days whose next day is seen."""
+    from a logistic regression trained on the days whose next day is seen.
+    ``last_day`` is the last landing date: what users did later is not known,
+    whatever some device clocks say."""
     feats = user_day_features(cleaned)
+    feats = feats.withColumn("label", F.when(F.col("date") < F.lit(last_day).cast("date"), F.col("label")))
     return score_propensity(fit_propensity(feats), feats)
 
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from clickweave.functions.numeric import safe_ratio
 from clickweave.operators.ordering import running_sum, minute_bucket
-from clickweave.operators.summaries import exact_sum, is_purchase
+from clickweave.operators.summaries import decimal_part, exact_sum, is_purchase, large_part, total_of
 
 
 def _purchases(cleaned: DataFrame) -> DataFrame:
@@ -49,7 +49,8 @@ def revenue_running_total(cleaned: DataFrame) -> DataFrame:
         .groupBy("country_code", "date")
         .agg(
             F.count(F.lit(1)).alias("purchases"),
-            F.try_sum(F.col("purchase_value").try_cast("decimal(38,9)")).alias("_rev"),
+            F.sum(decimal_part(F.col("purchase_value"))).alias("_rev"),
+            F.sum(large_part(F.col("purchase_value"))).alias("_large_rev"),
         )
     )
     # One row per (country, date): a country's window holds at most its dates.
@@ -58,8 +59,8 @@ def revenue_running_total(cleaned: DataFrame) -> DataFrame:
         "country_code",
         "date",
         "purchases",
-        F.col("_rev").cast("double").alias("revenue"),
-        F.sum("_rev").over(w).cast("double").alias("running_revenue"),
+        total_of(F.col("_rev"), F.col("_large_rev")).alias("revenue"),
+        total_of(F.sum("_rev").over(w), F.sum("_large_rev").over(w)).alias("running_revenue"),
     )
 
 

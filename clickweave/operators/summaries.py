@@ -5,11 +5,30 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+LARGE_AMOUNT = 1e15
+
 
 def exact_sum(x: Column) -> Column:
     """Sum of doubles that does not depend on partitioning: summed as
-    decimal(38, 9) and returned as double (null when every value is null)."""
-    return F.try_sum(x.try_cast("decimal(38,9)")).cast("double")
+    decimal(38, 9) and returned as double (null when every value is null).
+    Amounts too large for that are summed as doubles and added."""
+    return total_of(F.sum(decimal_part(x)), F.sum(large_part(x)))
+
+
+def decimal_part(x: Column) -> Column:
+    """``x`` as a decimal whose sums over any number of rows stay exact; null
+    for larger amounts."""
+    return F.when(F.abs(x) < LARGE_AMOUNT, x.cast("decimal(38,9)"))
+
+
+def large_part(x: Column) -> Column:
+    return F.when(F.abs(x) >= LARGE_AMOUNT, x)
+
+
+def total_of(decimals: Column, large: Column) -> Column:
+    """The total of both parts' sums; null when both are."""
+    decimals = decimals.cast("double")
+    return F.coalesce(decimals + large, decimals, large)
 
 
 def is_purchase() -> Column:

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from clickweave.functions.numeric import safe_ratio
 from clickweave.operators.ordering import previous_row
 from clickweave.operators.summaries import exact_sum, is_purchase, purchase_amount
+from clickweave.session import stage
 
 
 def _known_users(cleaned: DataFrame) -> DataFrame:
@@ -182,7 +183,10 @@ def signup_without_purchase(cleaned: DataFrame) -> DataFrame:
         F.min(F.when(F.col("event_type") == "signup", F.col("event_ts"))).alias("first_signup_ts"),
         F.count_if(is_purchase()).alias("_purchases"),
     )
-    picked = users.where(F.col("first_signup_ts").isNotNull() & (F.col("_purchases") == 0)).drop("_purchases")
+    # Staged, so that the join below can split the events of a hot user.
+    picked = stage(
+        users.where(F.col("first_signup_ts").isNotNull() & (F.col("_purchases") == 0)).drop("_purchases"), "signups"
+    )
     after = (
         ev.select("user_id", "event_ts")
         .join(picked, on="user_id")

@@ -1,49 +1,41 @@
-"""Incremental loading of landed files with a durable commit log.
-
-Files are taken in order of their first listing in the delivery log and
-grouped into fixed chunks of ``files_per_commit`` files; chunk ``k`` is
-batch ``k`` of an :class:`~clickweave.streaming.cleaner.OnlineCleaner`.
-A run loads every chunk not yet committed, so after a stop at any point --
-between chunks or in the middle of one -- the next run skips committed
-chunks, redoes the interrupted one, and ends exactly as one uninterrupted
-run.  Because the order comes from the first listing, a second listing of a
-loaded path changes nothing, and new files only ever add chunks at the end.
+"""Incremental loading of landed files with a durable record of loaded files.
+
+A run takes every listed file that no commit names and loads them as one batch
+of an :class:`~clickweave.streaming.cleaner.OnlineCleaner`, in the order of
+their first listing.  The batch's file names are stored with it and count once
+it is committed.  After a stop at any point the next run loads all files that
+are still missing, so it ends as one uninterrupted run.  A second listing of a
+loaded path changes nothing.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
+from clickweave.session import stage
 from clickweave.streaming.cleaner import OnlineCleaner
-from clickweave.streaming.landing import first_listings, ordered_files
+from clickweave.streaming.landing import first_listings
 
 
 class IncrementalLoader:
-    def __init__(self, spark: SparkSession, state_dir: str, files_per_commit: int = 4):
+    def __init__(self, spark: SparkSession, state_dir: str):
         self.spark = spark
         self.cleaner = OnlineCleaner(spark, state_dir)
-        self.files_per_commit = files_per_commit
-
-    def chunks(self, input_files: DataFrame, feed: str) -> list[list[str]]:
-        files = [f for f, _ in ordered_files(input_files, feed)]
-        n = self.files_per_commit
-        return [files[i : i + n] for i in range(0, len(files), n)]
-
-    def run(self, raw: DataFrame, input_files: DataFrame, feed: str = "web", max_chunks: int | None = None) -> int:
-        """Load pending chunks (at most ``max_chunks``); returns how many
-        chunks were loaded in this run."""
-        arrivals = first_listings(input_files, feed)
-        done = 0
-        for k, files in enumerate(self.chunks(input_files, feed)):
-            if self.cleaner.committed(k):
-                continue
-            if max_chunks is not None and done >= max_chunks:
-                break
-            batch = raw.where(F.col("source_file").isin(files)).join(arrivals, on="source_file", how="inner")
-            self.cleaner.process(batch, k)
-            done += 1
-        return done
+
+    def pending(self, input_files: DataFrame, feed: str = "web") -> DataFrame:
+        """Listed files that no commit names, with their first arrival."""
+        listed, loaded = first_listings(input_files, feed), self.cleaner.committed_files()
+        return listed if loaded is None else listed.join(loaded, "source_file", "left_anti")
+
+    def run(self, raw: DataFrame, input_files: DataFrame, feed: str = "web") -> int:
+        """Load all pending files as one commit; returns how many there were."""
+        pending = stage(self.pending(input_files, feed), "pending-files")
+        count = pending.count()
+        if count:
+            batch = self.cleaner.next_batch()
+            self.cleaner.name_files(pending.select("source_file"), batch)
+            self.cleaner.process(raw.join(pending, "source_file"), batch)
+        return count
 
     def cleaned(self) -> DataFrame:
         """Cleaned events over everything committed, with ``source_file``."""

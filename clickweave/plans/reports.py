@@ -325,7 +325,7 @@ def bot_session_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
 def purchase_propensity(spark: SparkSession, data_dir: str) -> DataFrame:
     from clickweave.operators import models
 
-    return models.purchase_propensity(cleaned_events(spark, data_dir))
+    return models.purchase_propensity(cleaned_events(spark, data_dir), landing_period(spark, data_dir)[1])
 
 
 def landing_period(spark: SparkSession, data_dir: str) -> tuple[str, str]:

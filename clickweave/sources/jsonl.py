@@ -55,8 +55,9 @@ def write_events_jsonl(raw: DataFrame, output_dir: str) -> DataFrame:
 
 def read_events_jsonl(spark: SparkSession, input_dir: str, pattern: str = "date=*/*") -> DataFrame:
     """Lines of landed JSONL files with ``source_file`` and an order column
-    ``line_no`` that follows line order within each file (file block start,
-    then position within the split)."""
+    ``line_no`` that follows line order within each file and is unique in it:
+    where the line's split starts, then the row's place among those of its
+    task, both in full."""
     text = spark.read.text(f"{input_dir.rstrip('/')}/{pattern}").select(
         F.col("value").alias("line"),
         F.col("_metadata.file_path").alias("source_file"),
@@ -65,6 +66,6 @@ def read_events_jsonl(spark: SparkSession, input_dir: str, pattern: str = "date=
     ordered = text.withColumn("_seq", F.monotonically_increasing_id())
     return ordered.select(
         "source_file",
-        (F.col("_block") * F.lit(1 << 20) + F.col("_seq") % F.lit(1 << 20)).alias("line_no"),
+        F.expr("CAST(_block AS DECIMAL(19, 0)) * 10000000000BD + (_seq & 8589934591)").alias("line_no"),
         "line",
     )

@@ -1,7 +1,6 @@
 """Incremental loading: stops and restarts end as one uninterrupted run."""
 
 import pytest
-from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from clickweave.operators import enrich, quality
@@ -25,47 +24,35 @@ def _offline(raw, input_files):
     return enrich.finish_cleaned(prepared, extra=("source_file",))
 
 
-def test_uninterrupted_run_equals_offline_cleaning_in_arrival_order(spark, feed):
+def test_files_landing_later_end_as_one_run(spark, feed):
     raw, files = feed
-    loader = IncrementalLoader(spark, run_folder(spark, "inc-full"), files_per_commit=5)
-    loader.run(raw, files)
+    order = first_listings(files, "web").orderBy("_arrived", "source_file").collect()
+    state = run_folder(spark, "inc-late")
+    for upto in (3, 4, len(order)):  # the fourth file lands alone
+        names = [r["source_file"] for r in order[:upto]]
+        listed = files.where(F.col("source_file").isin(names))
+        loader = IncrementalLoader(spark, state)
+        assert loader.run(raw, listed) > 0
+        assert loader.run(raw, listed) == 0
+        assert loader.cleaner.final_rule_counts().head()["input_rows"] == raw.where(F.col("source_file").isin(names)).count()
     assert_same(loader.cleaned(), _offline(raw, files).toPandas())
 
 
-def test_stop_between_and_inside_chunks_then_resume(spark, feed):
+def test_stop_inside_a_batch_then_resume(spark, feed):
     raw, files = feed
     state = run_folder(spark, "inc-stop")
-    loader = IncrementalLoader(spark, state, files_per_commit=3)
-    assert loader.run(raw, files, max_chunks=2) == 2
-    # A stop inside chunk 2: its survivors were written, its commit was not.
-    chunk = loader.chunks(files, "web")[2]
-    partial = raw.where(F.col("source_file").isin(chunk)).limit(5)
-    partial.write.mode("overwrite").parquet(f"{state}/survivors/batch_id=2")
-    restarted = IncrementalLoader(spark, state, files_per_commit=3)
-    restarted.run(raw, files)
-    fresh = IncrementalLoader(spark, run_folder(spark, "inc-ref"), files_per_commit=3)
-    fresh.run(raw, files)
-    assert_same(restarted.cleaned(), fresh.cleaned().toPandas())
-    counts = restarted.cleaner.final_rule_counts().collect()[0]
-    assert counts["input_rows"] == raw.count()
-
-
-def test_relisted_path_is_ignored(spark, feed):
-    raw, files = feed
-    again = files.where(F.col("feed") == "web").limit(3).withColumn("arrived_at", F.col("arrived_at") + F.expr("INTERVAL 400 DAYS"))
-    loader = IncrementalLoader(spark, run_folder(spark, "inc-relist"), files_per_commit=5)
-    loader.run(raw, files.unionByName(again))
+    loader = IncrementalLoader(spark, state)
+    # Files were named and some survivors written, but nothing was committed.
+    loader.cleaner.name_files(loader.pending(files).select("source_file"), 1)
+    raw.limit(5).write.parquet(f"{state}/survivors/batch_id=1")
+    loader.run(raw, files)
     assert_same(loader.cleaned(), _offline(raw, files).toPandas())
 
 
-def test_path_order_arrival_equals_clean_events(spark, feed):
+def test_relisted_path_is_ignored(spark, feed):
     raw, files = feed
-    rank = F.dense_rank().over(Window.orderBy("source_file"))
-    in_path_order = (
-        files.select("source_file", "feed").distinct()
-        .withColumn("arrived_at", F.timestamp_seconds(F.lit(1_800_000_000) + rank * 60))
-    )
-    loader = IncrementalLoader(spark, run_folder(spark, "inc-path"), files_per_commit=7)
-    loader.run(raw, in_path_order)
-    batch = enrich.clean_events(raw)
-    assert_same(loader.cleaned().drop("source_file"), batch.toPandas())
+    later = F.col("arrived_at") + F.expr("INTERVAL 400 DAYS")
+    again = files.where(F.col("feed") == "web").limit(3).withColumn("arrived_at", later)
+    loader = IncrementalLoader(spark, run_folder(spark, "inc-relist"))
+    loader.run(raw, files)
+    assert loader.run(raw, files.unionByName(again)) == 0
