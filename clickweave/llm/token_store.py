@@ -30,7 +30,7 @@ TEXTS_AT_ONCE = 200
 WORD = re.compile(r"[ \n]*[^\W_]+(?=[.,;:!?])|[ \n]*[^ \n]+|[ \n]+")
 OTHER_SPACE = re.compile(r"[\t\r\v\f\x1c-\x1f\x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]")
 # Words remembered by a worker, and the longest of them.
-MOST_KNOWN = 600_000
+MOST_KNOWN = 400_000
 LONGEST_KNOWN = 40
 
 
@@ -56,6 +56,7 @@ class Encoder:
         self.tokenizer = Tokenizer.from_file(path)
         (self.line_end,) = self._ids("\n")
         self.known: dict[str, bytes] = {}
+        self.older: dict[str, bytes] = {}  # words used again go back to known
 
     def _ids(self, text: str) -> np.ndarray:
         return np.array(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, "<i4")
@@ -78,7 +79,8 @@ class Encoder:
         parts = [[t] if OTHER_SPACE.search(t) else WORD.findall(t) for t in (t or "" for t in texts)]
         words = set().union(*parts)
         if len(self.known) > MOST_KNOWN:
-            self.known = {w: self.known[w] for w in words if w in self.known}
+            self.known, self.older = {}, self.known
+        self.known.update({w: self.older[w] for w in words if w not in self.known and w in self.older})
         new = [w for w in words if w not in self.known]
         self._learn(new)
         end = np.array([END_ID], "<i4").tobytes()
