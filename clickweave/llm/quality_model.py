@@ -171,7 +171,7 @@ def learn_quality(docs: DataFrame, labels: DataFrame, most_labelled: int = MOST_
         .limit(most_labelled)
     )
     rows = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select("text", "label", "turn")
-    sample = rows.mapInArrow(features, "features array<double>, label double, turn long").orderBy("turn").toArrow()
+    sample = rows.mapInArrow(features, "features array<double>, label double, turn long").toArrow().sort_by("turn")
     width = table.shape[1] + 1
     x = np.array(sample["features"].to_pylist()).reshape(-1, width)
     y, apart = sample["label"].to_numpy(), sample["turn"].to_numpy() % 5 == 0
