@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from clickweave.llm.common import text_or_empty
 
-COPYRIGHT_LINE = r"(?im)^\W*(copyright\b|\(c\)|©).*$"
+COPYRIGHT_LINE = r"(?im)^[^\w\n(©]*+(copyright\b|\(c\)|©).*$"
 # Spellings that licence matching treats as equal: (pattern, one spelling).
 SPELLINGS = (
     (r"\b(sub)?licence", "$1license"),
@@ -50,16 +50,21 @@ def known_licences() -> list[tuple[str, str]]:
     return texts + [(name, notice) for name, notices in NOTICES.items() for notice in notices]
 
 
-def without_copyright(text: Column) -> Column:
-    return F.regexp_replace(text, COPYRIGHT_LINE, "")
-
-
 def canonical(text: Column) -> Column:
     """``text`` without the differences that do not matter to a licence."""
-    text = F.trim(F.regexp_replace(F.lower(text), r"[^\p{L}\p{N}]+", " "))
+    text = F.lower(F.regexp_replace(text, COPYRIGHT_LINE, ""))
+    return F.trim(F.regexp_replace(text, r"[^\p{L}\p{N}]+", " "))
+
+
+def digest_of(plain: Column) -> Column:
+    """The digest of a canonical text in one spelling.  Few texts have a word
+    with several spellings, so most are searched once for all of them."""
+    spelled = plain
     for pattern, spelling in SPELLINGS:
-        text = F.regexp_replace(text, pattern, spelling)
-    return text
+        spelled = F.regexp_replace(spelled, pattern, spelling)
+    several = plain.rlike("|".join(pattern for pattern, _ in SPELLINGS))
+    # Never null: a null check before the join would compute it twice.
+    return F.coalesce(F.sha2(F.when(several, spelled).otherwise(plain), 256), F.lit(""))
 
 
 def find_licences(docs: DataFrame, known: Mapping[str, str] | None = None) -> DataFrame:
@@ -76,17 +81,16 @@ def find_licences(docs: DataFrame, known: Mapping[str, str] | None = None) -> Da
     pairs = known_licences() if known is None else list(known.items())
     licences = (
         spark.createDataFrame(pairs, "licence string, known string")
-        .select("licence", F.sha2(canonical(without_copyright(F.col("known"))), 256).alias("digest"))
+        .select("licence", canonical(F.col("known")).alias("plain"))
+        .where("plain != ''")
+        .select("licence", digest_of(F.col("plain")).alias("digest"))
         .groupBy("digest")
         .agg(F.min("licence").alias("licence"))
     )
-    text = without_copyright(text_or_empty())
-    whole = F.struct(F.lit("document").alias("scope"), text.alias("piece"))
-    lines = F.transform(F.split(text, "\\R"), lambda x: F.struct(F.lit("line").alias("scope"), x.alias("piece")))
-    pieces = (
-        docs.select("doc_id", F.posexplode(F.concat(F.array(whole), lines)).alias("line_no", "piece"))
-        .select("doc_id", "line_no", "piece.scope", canonical(F.col("piece.piece")).alias("canonical"))
-        .where("canonical != ''")
-        .withColumn("digest", F.sha2("canonical", 256))
-    )
-    return pieces.join(F.broadcast(licences), "digest").select("doc_id", "scope", "line_no", "licence", "digest")
+    # The whole text, then its lines.
+    texts = F.concat(F.array(text_or_empty()), F.split(text_or_empty(), "\\R"))
+    pieces = docs.select("doc_id", F.posexplode(texts).alias("line_no", "piece"))
+    plain = pieces.select("doc_id", "line_no", canonical(F.col("piece")).alias("plain"))
+    found = plain.select("doc_id", "line_no", digest_of(F.col("plain")).alias("digest")).join(F.broadcast(licences), "digest")
+    scope = F.when(F.col("line_no") == 0, "document").otherwise("line")
+    return found.select("doc_id", scope.alias("scope"), "line_no", "licence", "digest")
