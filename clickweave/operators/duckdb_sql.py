@@ -63,6 +63,7 @@ CHECKED = (
     "rolling_active_users", "hourly_volume_moving_sum", "merge_late_events", "resume_after_stop",
     "write_events_jsonl", "file_arrival_lag", "corrupt_line_quarantine", "check_required_columns",
     "line_schema_drift", "clean_app_events", "hourly_volume_anomalies", "funnel_time_to_purchase",
+    "user_country_history", "product_affinity",
 )
 
 

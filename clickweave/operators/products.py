@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from clickweave.functions.numeric import safe_ratio
 from clickweave.operators.ordering import running_sum, minute_bucket
 from clickweave.operators.summaries import decimal_part, exact_sum, is_purchase, large_part, total_of
+from clickweave.session import stage
 
 
 def _purchases(cleaned: DataFrame) -> DataFrame:
@@ -131,3 +132,27 @@ def purchase_last_click(cleaned: DataFrame) -> DataFrame:
         seconds.alias("seconds_since_click"),
         same.alias("same_session"),
     )
+
+
+def product_affinity(cleaned: DataFrame) -> DataFrame:
+    """Pairs of products clicked or bought in the same visit of a user, and how
+    much more often than by chance (``lift``).
+
+    A visit holds a product once, so its pairs are bounded by the catalogue,
+    however many events it has.
+    """
+    shown = cleaned.where(F.col("event_type").isin("click", "purchase")).select("user_id", "session_id", "product_id")
+    baskets = stage(shown.dropna().distinct(), "baskets")
+    total = baskets.select("user_id", "session_id").distinct().count()
+    held = baskets.groupBy("product_id").agg(F.count(F.lit(1)).alias("_n"))
+    first = baskets.withColumnRenamed("product_id", "product_a")
+    second = baskets.withColumnRenamed("product_id", "product_b")
+    pairs = first.join(second, ["user_id", "session_id"]).where("product_a < product_b")
+    return (
+        pairs.groupBy("product_a", "product_b")
+        .agg(F.count(F.lit(1)).alias("baskets_both"))
+        .join(held.select(F.col("product_id").alias("product_a"), F.col("_n").alias("baskets_a")), "product_a")
+        .join(held.select(F.col("product_id").alias("product_b"), F.col("_n").alias("baskets_b")), "product_b")
+        .withColumn("lift", F.col("baskets_both") * F.lit(total) / (F.col("baskets_a") * F.col("baskets_b")))
+        .select("product_a", "product_b", "baskets_both", "baskets_a", "baskets_b", "lift")
+    )

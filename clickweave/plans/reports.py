@@ -5,7 +5,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from clickweave.operators import enrich, funnel, products, profiling, quality, rollups, sessions, summaries, users
+from clickweave.operators import enrich, funnel, history, products, profiling, quality, rollups, sessions, summaries, users
 from clickweave.plans.inputs import cleaned_events, raw_events
 from clickweave.sources.tables import read_table
 
@@ -364,3 +364,26 @@ def resume_after_stop(spark: SparkSession, data_dir: str) -> DataFrame:
     loader = IncrementalLoader(spark, run_folder(spark, "incremental"))
     loader.run(raw_events(spark, data_dir), read_table(spark, data_dir, "input_files"))
     return loader.cleaned()
+
+
+def user_country_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    return history.user_country_history(cleaned_events(spark, data_dir))
+
+
+def product_affinity(spark: SparkSession, data_dir: str) -> DataFrame:
+    return products.product_affinity(cleaned_events(spark, data_dir))
+
+
+def late_change_feed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cleaned events that the late batch added or altered."""
+    return history.changed_rows(cleaned_events(spark, data_dir), merge_late_events(spark, data_dir))
+
+
+def load_app_feed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the app feed into a fresh run folder; returns the audit row."""
+    from clickweave.plans import batch
+    from clickweave.session import run_folder
+
+    out = run_folder(spark, "app-feed")
+    files = read_table(spark, data_dir, "input_files")
+    return batch.load_app_feed(spark, _event_lines(spark, data_dir), files, f"{out}/tables", f"{out}/audit")
