@@ -12,6 +12,7 @@ from __future__ import annotations
 import os
 import re
 import zlib
+from array import array
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -27,13 +28,21 @@ END_ID = 0
 STRIPE_BYTES = 64 << 20
 ROWS_PER_INDEX = 1000
 TEXTS_AT_ONCE = 200
-WORD = re.compile(r"[ \n]*[^\W_]+(?=[.,;:!?])|[ \n]*[^ \n]+|[ \n]+")
+WORD = re.compile(r"[ \n]*+[^\W_]++(?=[.,;:!?])|[ \n]*+[^ \n]++|[ \n]++")
 OTHER_SPACE = re.compile(r"[\t\r\v\f\x1c-\x1f\x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]")
 # Words remembered by a worker, and the longest of them.
 MOST_KNOWN = 400_000
 LONGEST_KNOWN = 40
 
 
+def byte_letters() -> dict[int, int]:
+    """The character that stands for each byte in byte-level vocabularies:
+    printable ones for themselves, the others for those from 256 on."""
+    own = {*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)}
+    others = [b for b in range(0x100) if b not in own]
+    return {b: b for b in own} | {b: 0x100 + i for i, b in enumerate(others)}
+
+
 def tokenizer_path() -> str:
     """The byte-level vocabulary in the folder that ``TOKENIZER_DIR`` names."""
     return os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
@@ -54,6 +63,7 @@ class Encoder:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
+        self.letters = byte_letters()
         (self.line_end,) = self._ids("\n")
         self.known: dict[str, bytes] = {}
         self.older: dict[str, bytes] = {}  # words used again go back to known
@@ -62,8 +72,16 @@ class Encoder:
         return np.array(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, "<i4")
 
     def _learn(self, words: list[str]) -> None:
-        """Encode words, those without line ends all at once, one to a line."""
-        plain = [w for w in words if "\n" not in w and not w.isspace() and not OTHER_SPACE.search(w)]
+        """Encode words.  Letters with at most one space before them are never
+        cut, so they go straight to the vocabulary's merges.  Of the others,
+        those without line ends are encoded all at once, one to a line."""
+        merge, plain = self.tokenizer.model.tokenize, []
+        for word in words:
+            if word.isalpha() or (word[0] == " " and word[1:].isalpha()):
+                spelled = word.encode().decode("latin-1").translate(self.letters)
+                self.known[word] = array("i", [t.id for t in merge(spelled)]).tobytes()
+            elif "\n" not in word and not word.isspace() and not OTHER_SPACE.search(word):
+                plain.append(word)
         ids = self._ids("\n".join(plain))
         ends = [*(np.flatnonzero(ids == self.line_end) * 4).tolist(), 4 * len(ids)]
         raw, start = ids.tobytes(), 0
@@ -80,8 +98,9 @@ class Encoder:
         words = set().union(*parts)
         if len(self.known) > MOST_KNOWN:
             self.known, self.older = {}, self.known
-        self.known.update({w: self.older[w] for w in words if w not in self.known and w in self.older})
-        new = [w for w in words if w not in self.known]
+        unknown = words.difference(self.known)
+        self.known.update({w: self.older[w] for w in unknown if w in self.older})
+        new = [w for w in unknown if w not in self.known]
         self._learn(new)
         end = np.array([END_ID], "<i4").tobytes()
         ids = [np.frombuffer(b"".join(map(self.known.__getitem__, p)) + end, "<i4") for p in parts]
