@@ -49,6 +49,12 @@ def _luhn(digits: str) -> bool:
     return (odd + sum(d - 9 if d > 9 else d for d in (2 * int(c) for c in digits[-2::-2]))) % 10 == 0
 
 
+def _is_octet(digits: str) -> bool:
+    """Whether the number, with any count of zeros before it, is 255 at most."""
+    digits = digits.lstrip("0")
+    return len(digits) < 4 and int(digits or 0) <= 255
+
+
 def _emails(text: str) -> Iterator[Span]:
     free, at = 0, text.find("@")
     while at >= 0:
@@ -66,7 +72,7 @@ def base_spans(text: str) -> list[Span]:
     spans = list(_emails(text))
     if not DIGIT.search(text):
         return spans
-    spans += [(1, *m.span()) for m in IP.finditer(text) if all(len(p.lstrip("0")) < 4 and int(p) <= 255 for p in m[0].split("."))]
+    spans += [(1, *m.span()) for m in IP.finditer(text) if all(_is_octet(p) for p in m[0].split("."))]
     for m in CARD.finditer(text):
         digits = NOT_DIGIT.sub("", m[0]) if m.end() - m.start() >= 16 else ""
         if 16 <= len(digits) <= 19 and _luhn(digits):

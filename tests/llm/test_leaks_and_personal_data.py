@@ -107,3 +107,9 @@ def test_repeated_number_without_its_mark_is_found(spark):
 def test_long_runs_take_linear_time():
     for text in ("a" * 300_000, "1" * 300_000, "a@" * 100_000, "+1" * 100_000, "1." * 100_000, "1 " * 150_000):
         pd.MentionField({}).spans(text)
+
+
+def test_addresses_with_many_zeros():
+    text = "0" * 5000 + "1.0.00.255"
+    assert (1, 0, len(text)) in pd.base_spans(text)
+    assert pd.base_spans("1.2.3.0256") == []
