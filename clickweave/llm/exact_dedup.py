@@ -28,9 +28,11 @@ from clickweave.session import cut_lineage, stage
 DIGEST_BYTES = 32
 KEYS_PER_BLOCK = 20_000
 PLACES_PER_KEY = 2
-# A digest with more than this share of all rows is looked up where its rows
-# are.  There are fewer than 1 / HOT_SHARE such digests.
+# A digest with more than this share of all rows, or with more than this many
+# rows, is looked up where its rows are.  Of n rows there are fewer such digests
+# than 1 / HOT_SHARE + n / HOT_ROWS: 101,000 for a hundred billion rows.
 HOT_SHARE = 0.001
+HOT_ROWS = 1_000_000
 
 
 class PerfectHash:
@@ -114,7 +116,7 @@ def look_up(rows: DataFrame, index: DataFrame) -> DataFrame:
     total, known = index.agg(F.sum("group_size"), F.count(F.lit(1))).collect()[0]
     blocks = max(1, -(-known // KEYS_PER_BLOCK))
     id_type = index.schema["keep_id"].dataType.simpleString()
-    hot = index.where(F.col("group_size") > max(1.0, HOT_SHARE * (total or 0))).toArrow()
+    hot = index.where(F.col("group_size") > min(HOT_ROWS, max(1.0, HOT_SHARE * (total or 0)))).toArrow()
     hot_block = Block(_bytes(hot["digest"]), hot.select(SLOT))
     schema = f"doc_id {id_type}, row long, digest binary, keep_id {id_type}, keep_row long, group_size long"
 

@@ -9,6 +9,7 @@ that is not there counts as the list's length.  The nearest language wins.
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -94,11 +95,13 @@ def learn_profiles(labelled: DataFrame, length: int = PROFILE_LENGTH) -> Profile
 
         for batch in batches:
             waiting: dict[str, list[str]] = {}
+            size: Counter[str] = Counter()
             for text, language in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), strict=True):
-                texts = waiting.setdefault(language, [])
-                texts.append(text or "")
-                if sum(map(len, texts[-1:])) > CHARS_AT_ONCE or len(texts) >= 500:
+                waiting.setdefault(language, []).append(text or "")
+                size[language] += len(text or "")
+                if size[language] > CHARS_AT_ONCE:
                     yield counted(language, waiting.pop(language))
+                    del size[language]
             for language, texts in waiting.items():
                 yield counted(language, texts)
 
