@@ -9,7 +9,8 @@ notices stand on lines of their own.
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+import re
+from collections.abc import Iterator, Mapping
 from pathlib import Path
 
 from pyspark.sql import Column, DataFrame
@@ -17,7 +18,12 @@ from pyspark.sql import functions as F
 
 from clickweave.llm.common import text_or_empty
 
-COPYRIGHT_LINE = r"(?im)^[^\w\n(©]*+(copyright\b|\(c\)|©).*$"
+# A line that says who holds the copyright, and the reservation of rights on the
+# next.  Wrapped licence texts have other lines that begin with "copyright" or "(c)".
+COPYRIGHT_LINE = (
+    r"(?im)^[^\w\n(©]*+(copyright\b(?=.*(\(c\)|©|\d{4}|<|\[|\bauthors\b|all rights reserved))|©"
+    r"|\(c\)(?=[^\w\n]*(\d{4}|copyright\b|<|\[)|.*\b\d{4}[^\w\n]*$)).*$(\R[^\w\n]*+all rights reserved[^\w\n]*$)?"
+)
 # Spellings that licence matching treats as equal: (pattern, one spelling).
 SPELLINGS = (
     (r"\b(sub)?licence", "$1license"),
@@ -28,26 +34,101 @@ SPELLINGS = (
     (r"\brecognis", "recogniz"),
     (r"\bfavour", "favor"),
     (r"\bper cent\b", "percent"),
+    (r"\bhttps (www )?(gnu|fsf|apache|mozilla|creativecommons|unlicense)\b", "http $1$2"),
+    (r"\b(licensed|released|distributed|available|published) under (the terms of )?(the |an? )?", "licensed under "),
+    (r"\bneither the names? .{1,100}? nor the names", "neither the name of the copyright holder nor the names"),
 )
-# One-line notices that name a licence instead of quoting it.
+# What notices call each licence.  Those of the GNU family can add "or later".
+NAMES = {
+    "AGPL-3.0": ("GNU Affero General Public License, version 3", "GNU AGPL version 3", "GNU AGPLv3", "AGPLv3"),
+    "Apache-2.0": ("Apache License, Version 2.0", "Apache License 2.0", "Apache Software License 2.0", "Apache 2.0"),
+    "Artistic-2.0": ("Artistic License 2.0",),
+    "BSD-2-Clause": ("BSD 2-Clause", "2-Clause BSD", "Simplified BSD"),
+    "BSD-3-Clause": ("BSD 3-Clause", "3-Clause BSD", "New BSD", "Modified BSD"),
+    "BSL-1.0": ("Boost Software License, Version 1.0", "Boost Software License 1.0"),
+    "CC-BY-4.0": ("CC BY 4.0", "Creative Commons Attribution 4.0"),
+    "CC-BY-NC-4.0": ("CC BY-NC 4.0", "Creative Commons Attribution-NonCommercial 4.0"),
+    "CC-BY-NC-ND-4.0": ("CC BY-NC-ND 4.0", "Creative Commons Attribution-NonCommercial-NoDerivatives 4.0"),
+    "CC-BY-NC-SA-4.0": ("CC BY-NC-SA 4.0", "Creative Commons Attribution-NonCommercial-ShareAlike 4.0"),
+    "CC-BY-ND-4.0": ("CC BY-ND 4.0", "Creative Commons Attribution-NoDerivatives 4.0"),
+    "CC-BY-SA-3.0": ("CC BY-SA 3.0", "Creative Commons Attribution-ShareAlike 3.0"),
+    "CC-BY-SA-4.0": ("CC BY-SA 4.0", "Creative Commons Attribution-ShareAlike 4.0"),
+    "CC0-1.0": ("CC0 1.0", "CC0 1.0 Universal", "Creative Commons Zero v1.0 Universal"),
+    "EPL-2.0": ("Eclipse Public License 2.0", "Eclipse Public License, version 2.0", "Eclipse Public License v2.0"),
+    "GFDL-1.2": ("GNU Free Documentation License, version 1.2",),
+    "GFDL-1.3": ("GNU Free Documentation License, version 1.3",),
+    "GPL-1.0": ("GNU General Public License, version 1",),
+    "GPL-2.0": ("GNU General Public License, version 2", "GNU General Public License v2", "GNU GPL version 2", "GNU GPLv2", "GPLv2"),
+    "GPL-3.0": ("GNU General Public License, version 3", "GNU General Public License v3", "GNU GPL version 3", "GNU GPLv3", "GPLv3"),
+    "ISC": ("ISC",),
+    "LGPL-2.0": ("GNU Library General Public License, version 2",),
+    "LGPL-2.1": ("GNU Lesser General Public License, version 2.1", "GNU LGPL version 2.1", "GNU LGPLv2.1", "LGPLv2.1"),
+    "LGPL-3.0": ("GNU Lesser General Public License, version 3", "GNU LGPL version 3", "GNU LGPLv3", "LGPLv3"),
+    "MIT": ("MIT", "Expat"),
+    "MPL-1.1": ("Mozilla Public License, version 1.1", "Mozilla Public License 1.1"),
+    "MPL-2.0": ("Mozilla Public License, version 2.0", "Mozilla Public License, v. 2.0", "Mozilla Public License 2.0", "MPL 2.0"),
+    "OFL-1.1": ("SIL Open Font License, Version 1.1", "SIL Open Font License 1.1"),
+    "Unlicense": ("Unlicense",),
+    "Zlib": ("zlib",),
+}
+THINGS = ("work", "project", "software", "program", "library", "code", "file", "document")
+# Whole notices in words of their own.
 NOTICES = {
-    "Apache-2.0": ("Licensed under the Apache License, Version 2.0.", "SPDX-License-Identifier: Apache-2.0"),
-    "MIT": ("Released under the MIT License.", "Licensed under the MIT License.", "SPDX-License-Identifier: MIT"),
-    "GPL-3.0": (
-        "This work is licensed under the GNU General Public License, version 3.",
-        "Licensed under the GNU General Public License, version 3.",
-        "SPDX-License-Identifier: GPL-3.0-only",
+    "all rights reserved": ("All rights reserved.",),
+    "Apache-2.0": (
+        'Licensed under the Apache License, Version 2.0 (the "License");',
+        'Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file except in compliance with the License.',
     ),
-    "CC-BY-NC-4.0": ("Licensed under CC BY-NC 4.0.", "SPDX-License-Identifier: CC-BY-NC-4.0"),
-    "CC-BY-4.0": ("Licensed under CC BY 4.0.", "SPDX-License-Identifier: CC-BY-4.0"),
-    "CC-BY-SA-4.0": ("Licensed under CC BY-SA 4.0.", "SPDX-License-Identifier: CC-BY-SA-4.0"),
+    "MPL-2.0": ("This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.",),
 }
+GNU_NOTICE = (
+    "This {thing} is free software: you can redistribute it and/or modify it under the terms of the {name} as published"
+    " by the Free Software Foundation, either version {version} of the License, or (at your option) any later version."
+)
+END_OF_TERMS = "END OF TERMS AND CONDITIONS"
+# Texts up to this length often stand under a title that isn't part of them.
+SHORT_TEXT = 3000
+
+
+def notices_of(licence: str) -> Iterator[str]:
+    """The one-line notices that name a licence instead of quoting it."""
+    names = [*NAMES[licence], licence]
+    if "GPL" in licence or licence.startswith("GFDL"):
+        names += [f"{n}.0" for n in names if re.search(r"(version |v)\d$", n)]
+        names += [f"{n}{later}" for n in names for later in (" only", " or later", " or any later version", " or (at your option) any later version")]
+        name, _, version = NAMES[licence][0].partition(", version ")
+        yield from (GNU_NOTICE.format(thing=thing, name=name, version=version) for thing in THINGS)
+    names += [f"{n} International" for n in names if n.startswith("Creative Commons") and n.endswith("4.0")]
+    names += [f"{n} License" for n in names if "License" not in n]
+    for name in names:
+        yield from (f"{lead}{name}" for lead in ("SPDX-License-Identifier: ", "License: ", "Licensed under "))
+        yield from (f"This {thing} is licensed under {name}" for thing in THINGS)
+
+
+def forms_of(licence: str, text: str) -> Iterator[str]:
+    """A licence text as it is handed on: with or without the advice after its
+    terms, the numbers of its clauses and a title."""
+    yield text
+    terms, end, _ = text.partition(END_OF_TERMS)
+    if end:
+        yield from (terms, terms + end)
+    if len(text) <= SHORT_TEXT:
+        titles = [f"{the}{name}{more}" for name in NAMES.get(licence, ()) for the in ("", "The ") for more in ("", " License", f" License ({licence})")]
+        for form in (text, re.sub(r"(?m)^\s*\d\.\s", "", text)):
+            yield from (f"{title}\n\n{form}" for title in ("", *titles))
 
 
 def known_licences() -> list[tuple[str, str]]:
-    """(licence, text) for the licence texts and notices that come with the library."""
-    texts = [(p.stem, p.read_text(encoding="utf-8")) for p in sorted((Path(__file__).parent / "licences").glob("*.txt"))]
-    return texts + [(name, notice) for name, notices in NOTICES.items() for notice in notices]
+    """(licence, text) for the licence texts and notices that come with the
+    library.  What follows ``~`` in a file's name tells apart wordings of one
+    licence."""
+    files = sorted((Path(__file__).parent / "licences").glob("*.txt"))
+    texts = [(p.stem.partition("~")[0], p.read_text(encoding="utf-8")) for p in files]
+    return [
+        *((name, form) for name, text in texts for form in forms_of(name, text)),
+        *((name, notice) for name in NAMES for notice in notices_of(name)),
+        *((name, notice) for name, notices in NOTICES.items() for notice in notices),
+    ]
 
 
 def canonical(text: Column) -> Column:

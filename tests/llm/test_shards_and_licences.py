@@ -1,5 +1,6 @@
 """Bounded-load shards, and licences by canonical digest."""
 
+import textwrap
 import zlib
 from collections import Counter, defaultdict
 
@@ -52,3 +53,32 @@ def test_licences_are_found_in_other_spellings(spark):
     assert found == {
         (0, "document", 0, "MIT"), (1, "line", 2, "MIT"), (2, "document", 0, "CC-BY-NC-4.0"), (2, "line", 1, "CC-BY-NC-4.0"),
     }
+
+
+def test_common_licences_are_known(spark):
+    folder = licence_scan.Path(licence_scan.__file__).parent / "licences"
+    whole = ["Apache-2.0", "GPL-2.0", "GPL-3.0", "LGPL-2.1", "MPL-2.0", "BSD-3-Clause", "CC-BY-SA-4.0"]
+    texts = [(folder / f"{name}.txt").read_text() for name in whole]
+    lines = {
+        'Licensed under the Apache License, Version 2.0 (the "License");': "Apache-2.0",
+        "# SPDX-License-Identifier: GPL-2.0-only": "GPL-2.0",
+        "// SPDX-License-Identifier: GPL-3.0-or-later": "GPL-3.0",
+        "SPDX-License-Identifier: BSD-3-Clause": "BSD-3-Clause",
+        "This work is licensed under a Creative Commons Attribution 4.0 International License.": "CC-BY-4.0",
+        "All rights reserved.": "all rights reserved",
+    }
+    docs = documents(spark, [*texts, *(f"Some prose.\n{line}" for line in lines)])
+    found = {(r["doc_id"], r["scope"], r["licence"]) for r in licence_scan.find_licences(docs).collect()}
+    assert {(i, "document", name) for i, name in enumerate(whole)} <= found
+    assert {f for f in found if f[0] >= len(whole)} == {(i, "line", name) for i, name in enumerate(lines.values(), len(whole))}
+
+
+def test_whole_licences_are_found_however_wrapped_and_titled(spark):
+    folder = licence_scan.Path(licence_scan.__file__).parent / "licences"
+    apache, bsd, mit = ((folder / f"{name}.txt").read_text() for name in ("Apache-2.0", "BSD-3-Clause", "MIT"))
+    narrow = ["\n".join(textwrap.fill(p, width) for p in apache.split("\n\n")[:-4]) for width in range(40, 60)]
+    terms = [text.partition("END OF TERMS")[0] for text in narrow]
+    named = bsd.replace("<year> <owner>", "2020, Somebody\nAll rights reserved.").replace("name of the copyright holder", "name of Somebody")
+    docs = documents(spark, [*terms, f"BSD 3-Clause License\n\n{named}", f"MIT License\n\n{mit}"])
+    found = {r["doc_id"]: r["licence"] for r in licence_scan.find_licences(docs).where("scope = 'document'").collect()}
+    assert found == dict(enumerate(["Apache-2.0"] * len(terms) + ["BSD-3-Clause", "MIT"]))
