@@ -118,11 +118,13 @@ class Items:
 
     def embedded(self, words: np.ndarray, starts: np.ndarray, size: int, repetition: int, places: np.ndarray) -> np.ndarray:
         """What the windows of ``size`` words from ``starts`` hold at the
-        sampled places of their embedding, as one number."""
+        sampled places of their embedding, as one number.  Past the end of its
+        text a window holds padding, like a block that is used up."""
         padding, bits = len(self.symbols) + 1, self.steps[repetition]
         walked, key = np.zeros(len(starts), np.int64), np.zeros(len(starts), np.int64)
         for step in range(int(places[-1]) + 1):
             symbol = np.where(walked < size, words[starts + np.minimum(walked, size - 1)], padding)
+            symbol[symbol < 0] = padding
             if step in places:
                 key = key * (padding + 1) + symbol
             walked += bits[symbol] >> (step % 62) & 1
@@ -151,12 +153,14 @@ class Items:
         half an item, so that windows next to each other are verified as one."""
         found: dict[int, set[tuple[int, int]]] = {}
         lengths = np.array([len(w) for w in self.words])
-        known = np.cumsum(np.where(symbols > 0, 1, np.where(symbols < 0, -BLOCK_WORDS, 0)))
+        known = np.cumsum(symbols > 0)
         rare = np.cumsum(np.where(symbols > 0, self.rare[symbols], 0))
         for size, (places, keys, orders, blocks) in self.tables.items():
             least = size - math.floor(MOST_BLOCK_EDITS * size)
             # Texts begin after BLOCK_WORDS places, so a window has one before it.
-            near = (known[size:] - known[:-size] >= least) & (rare[size:] > rare[:-size])
+            # It begins in a text and may reach past its end, but not into the next:
+            # words may be missing from an item that ends a text or is all of it.
+            near = (known[size:] - known[:-size] >= least) & (rare[size:] > rare[:-size]) & (symbols[1 : 1 - size or None] >= 0)
             windows = np.flatnonzero(near) + 1
             for repetition in range(self.repetitions if len(windows) else 0):
                 own = self.embedded(symbols, windows, size, repetition, places[repetition])

@@ -46,6 +46,20 @@ def test_recall_under_edits():
         assert sum(found) / len(found) >= least, share
 
 
+def without(item, count, draw):
+    left_out = draw.sample(range(len(item)), count)
+    return [w for i, w in enumerate(item) if i not in left_out]
+
+
+def test_items_with_missing_words_are_found_where_they_are_the_whole_text():
+    draw = random.Random(7)
+    for length, missing in ((5, 1), (10, 1), (16, 2)):
+        benchmark = [words(length, i) for i in range(400)]
+        items = dc.Items([(i, " ".join(w)) for i, w in enumerate(benchmark)])
+        found = items.find([" ".join(without(w, missing, draw)) for w in benchmark])
+        assert sum(any(f[:2] == (i, missing) for f in some) for i, some in enumerate(found)) >= 0.95 * len(benchmark), length
+
+
 def test_leaks_in_a_table(spark):
     item = " ".join(words(30, 1))
     short = "Only four words here"
