@@ -37,8 +37,11 @@ SAMPLED_PLACES = 4
 MOST_BLOCK_EDITS = 0.27
 LEAST_SIMILARITY = 0.8
 TARGET_RECALL = 0.95
-# The chance that one repetition finds a block with one or two edits.
-HIT_CHANCE = 0.2
+# The chance that one repetition finds a block with as many edits as a passage of
+# its length may have, in the worst case: 3 of 15 words are missing.  Some such
+# blocks are harder to find than others, so this is the chance that explains the
+# share found after 40 to 60 repetitions (94 to 98%).
+HIT_CHANCE = 0.06
 ITEMS_AT_ONCE = 5000
 WORDS_AT_ONCE = 1 << 18
 SEED = 5

@@ -60,6 +60,21 @@ def test_items_with_missing_words_are_found_where_they_are_the_whole_text():
         assert sum(any(f[:2] == (i, missing) for f in some) for i, some in enumerate(found)) >= 0.95 * len(benchmark), length
 
 
+def test_recall_with_the_most_edits_accepted():
+    draw = random.Random(9)
+    benchmark = [words(15, i) for i in range(1500)]
+    items = dc.Items([(i, " ".join(w)) for i, w in enumerate(benchmark)])
+    for kind in ("missing", "other", "more"):
+        texts = []
+        for i, item in enumerate(benchmark):
+            item = list(item)
+            for at in sorted(draw.sample(range(1, 15), 3), reverse=True):
+                item[at : at + (kind != "more")] = [] if kind == "missing" else ["other"]
+            texts.append(" ".join([*words(20, 10_000 + i), *item, *words(20, 20_000 + i)]))
+        found = [any(f[:2] == (i, 3) for f in some) for i, some in enumerate(items.find(texts))]
+        assert sum(found) / len(found) >= dc.TARGET_RECALL, kind
+
+
 def test_leaks_in_a_table(spark):
     item = " ".join(words(30, 1))
     short = "Only four words here"
