@@ -19,7 +19,6 @@ from clickweave.llm.common import text_or_empty
 from clickweave.session import cut_lineage
 
 WORD = r"[^\x20\x09-\x0D]+"
-WORD_STARTS = r"(?<=[\x20\x09-\x0D])(?=[^\x20\x09-\x0D])"
 WEIGHTS = (1.0, 2.0, 3.0)
 MAX_EPOCHS = 3.0
 # Documents of a source are ordered in so many parts, so that no task orders a
@@ -134,21 +133,14 @@ def mixed_documents(
     docs: DataFrame, weights: Sequence[float] = WEIGHTS, max_epochs: float = MAX_EPOCHS, seed: int = 7
 ) -> DataFrame:
     """The mix itself: each document as often as it is taken, with all its
-    columns.  The one document of a source at which the last pass ends is cut
-    after its last word taken.  Documents without words are not part of a mix.
+    columns and its whole text.  The one document of a source in which the last
+    pass ends is taken with a chance of the share of its words that are due.  So
+    a source misses its target by less than a document, and many small sources
+    together meet theirs.  Documents without words are not part of a mix.
     """
     plan = source_plan(_sized(docs, seed), weights, max_epochs)
     rows = _sized(docs, seed, F.struct(*(F.col(f"`{c}`") for c in docs.columns)).alias("whole"))
-    text = F.col("whole.text")
-    lead = F.when(text.rlike(r"^[\x20\x09-\x0D]"), 1).otherwise(0)
-    start = F.array_join(F.slice(F.split(text, WORD_STARTS), F.lit(1), (F.col("extra") + lead).cast("int")), "")
-    last = F.when(F.col("extra") == F.col("size"), text).when(F.col("extra") > 0, start)
-    copies = F.sequence(F.lit(0), F.col("passes").cast("int"))
-    taken = (
-        _taken(rows, plan)
-        .where("size > 0 and (passes > 0 or extra > 0)")
-        .select("whole", "passes", last.alias("last"), F.explode(copies).alias("copy"))
-        .where("copy < passes or last is not null")
-    )
-    text = F.when(F.col("copy") < F.col("passes"), text).otherwise(F.col("last"))
-    return taken.select(*(text.alias(c) if c == "text" else F.col(f"whole.`{c}`") for c in docs.columns))
+    drawn = F.pmod(F.xxhash64(F.lit(seed), F.col("draw")), F.lit(1 << 30)) / float(1 << 30)
+    copies = F.col("passes") + (drawn * F.col("size") < F.col("extra")).cast("int")
+    taken = _taken(rows, plan).where("size > 0").select("whole", F.explode(F.array_repeat(F.lit(0), copies.cast("int"))))
+    return taken.select(*(F.col(f"whole.`{c}`") for c in docs.columns))

@@ -44,7 +44,7 @@ def test_targets_and_words_taken(spark):
     assert sorted(map(repr, again)) == sorted(map(repr, rows))
 
 
-def test_mixed_documents_hold_the_words_taken(spark):
+def test_mixed_documents_are_whole_and_hold_the_words_taken(spark):
     texts, sources = sample()
     docs = documents(spark, texts, sources)
     taken = {r["doc_id"]: r["taken"] for r in sm.mix_sources(docs).collect()}
@@ -52,9 +52,19 @@ def test_mixed_documents_hold_the_words_taken(spark):
     assert mixed.columns == docs.columns
     found = Counter()
     for r in mixed.collect():
-        assert texts[r["doc_id"]].startswith(r["text"])
+        assert texts[r["doc_id"]] == r["text"]
         found[r["doc_id"]] += len(r["text"].encode().split())
-    assert found == Counter({k: v for k, v in taken.items() if v})
+    size = {i: len((t or "").encode().split()) for i, t in enumerate(texts)}
+    ends = [i for i, n in taken.items() if size[i] and n % size[i]]
+    assert len({sources[i] for i in ends}) == len(ends)  # one document of a source at most
+    assert all(abs(found[i] - taken[i]) < size[i] and found[i] <= 3 * size[i] for i in ends)
+    assert all(found[i] == n for i, n in taken.items() if i not in ends)
+
+
+def test_small_sources_meet_their_targets_together(spark):
+    texts = [" ".join(words(20, i)) for i in range(600)]
+    docs = documents(spark, texts, [f"source {i}" for i in range(600)])
+    assert abs(sm.mixed_documents(docs).count() - 600) < 60
 
 
 def test_empty_table(spark):
