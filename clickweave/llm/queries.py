@@ -6,21 +6,26 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickweave.llm import (
+    conversation_repair,
     decontamination,
     exact_dedup,
     language_id,
     licence_scan,
+    nearest_neighbours,
     personal_data,
     quality_model,
     sharding,
     simhash_dedup,
     source_mix,
+    target_resampling,
     token_store,
 )
 from clickweave.llm.common import in_fold, read_documents
+from clickweave.session import stage
 
 SHARDS = 16
 GOOD_SCORE = 0.3
+QUERY_SHARE = 100
 
 
 def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -84,3 +89,27 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = read_documents(spark, data_dir)
     profiles = language_id.learn_profiles(docs.where(~in_fold(4, 2)))
     return language_id.identify(docs, profiles).select("doc_id", in_fold(4, 2).alias("held_out"), "lang_pred", "score")
+
+
+def benchmark_like_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much each document's words resemble the benchmark's, and the tenth of
+    the documents that is drawn by it."""
+    benchmark = spark.read.parquet(f"{data_dir.rstrip('/')}/benchmark.parquet")
+    return target_resampling.resample_to_target(read_documents(spark, data_dir), benchmark)
+
+
+def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten nearest vectors of every hundredth one."""
+    vectors = spark.read.parquet(f"{data_dir.rstrip('/')}/embeddings.parquet")
+    return nearest_neighbours.nearest_neighbours(vectors, vectors.where(F.col("vec_id") % QUERY_SHARE == 0))
+
+
+def conversation_repairs(rows: DataFrame) -> DataFrame:
+    """Faults and cheapest edits of each conversation, and a digest of its repaired turns."""
+    repairs = stage(conversation_repair.find_repairs(rows), "repairs")
+    digests = conversation_repair.conversation_digests(conversation_repair.repaired_turns(rows, repairs))
+    of = digests.select(F.col("conv_id").alias("of"), "sha256")
+    digest = F.coalesce("sha256", F.sha2(F.lit(""), 256))
+    return repairs.join(of, F.col("conv_id").eqNullSafe(F.col("of")), "left").select(
+        *repairs.columns, digest.alias("repaired_sha256")
+    )
