@@ -7,8 +7,9 @@ with room.  The rooms add up to the number of documents, so every shard ends
 full and counts differ by one at most, while only the overflow leaves its place
 on the ring.
 
-The ring is cut into ``CELLS`` equal cells.  Only the count of each cell
-reaches the driver, which decides how many documents of each cell go where.
+The ring is cut into equal cells, a few for each virtual node.  Only the count of
+each cell reaches the driver, which decides how many documents of each cell go
+where.
 """
 
 from __future__ import annotations
@@ -21,22 +22,30 @@ from pyspark.sql import functions as F
 from clickweave.llm.common import text_or_empty
 from clickweave.session import cut_lineage
 
-CELL_BITS = 14
-CELLS = 1 << CELL_BITS
+LEAST_CELL_BITS = 14
+CELLS_PER_NODE = 4
 VIRTUAL_NODES = 64
 
 
+def cell_bits(shards: int) -> int:
+    """Bits of a hash that name its cell: enough for all virtual nodes."""
+    return max(LEAST_CELL_BITS, (shards * VIRTUAL_NODES * CELLS_PER_NODE - 1).bit_length())
+
+
 def ring(shards: int) -> list[int]:
-    """The shard that owns each cell.  A new shard changes only the owner of
-    cells that become its own."""
-    owner: list[int | None] = [None] * CELLS
+    """The shard that owns each cell.  Each node has a cell of its own: the one it
+    hashes to, or the next free one.  A new shard changes only the owner of cells
+    that become its own, as long as the number of cells stays."""
+    bits = cell_bits(shards)
+    owner: list[int | None] = [None] * (1 << bits)
     for shard in range(shards):
         for node in range(VIRTUAL_NODES):
-            place = zlib.crc32(f"shard {shard} node {node}".encode()) >> (32 - CELL_BITS)
-            if owner[place] is None:
-                owner[place] = shard
+            place = zlib.crc32(f"shard {shard} node {node}".encode()) >> (32 - bits)
+            while owner[place] is not None:
+                place = (place + 1) % len(owner)
+            owner[place] = shard
     nearest = next(x for x in owner if x is not None)
-    for cell in range(CELLS - 1, -1, -1):
+    for cell in range(len(owner) - 1, -1, -1):
         nearest = owner[cell] = nearest if owner[cell] is None else owner[cell]
     return owner
 
@@ -59,13 +68,21 @@ def bounded_loads(counts: dict[int, int], shards: int) -> list[tuple[int, int, i
     for cell, count in sorted(counts.items()):
         if (first := put(cell, 0, count, owner[cell])) < count:
             overflow.append((cell, first, count))
-    turns = [cell for cell in range(CELLS) if owner[cell] != owner[cell - 1]]
+    # For each cell one further clockwise; full shards are passed over for good.
+    onward = list(range(len(owner)))
+
+    def with_room(cell: int) -> int:
+        passed = []
+        while onward[cell] != cell or filled[owner[cell]] == room[owner[cell]]:
+            passed.append(cell)
+            cell = onward[cell] if onward[cell] != cell else (cell + 1) % len(owner)
+        for c in passed:
+            onward[c] = cell
+        return cell
+
     for cell, first, end in overflow:
-        clockwise = [t for t in turns if t > cell] + [t for t in turns if t <= cell]
-        for turn in clockwise:
-            if first == end:
-                break
-            first = put(cell, first, end, owner[turn])
+        while first < end:
+            first = put(cell, first, end, owner[with_room(cell)])
     return pieces
 
 
@@ -80,9 +97,10 @@ def shard_documents(docs: DataFrame, shards: int = 16) -> DataFrame:
     """
     text = text_or_empty()
     place = F.xxhash64(F.col("doc_id"), text)
+    bits = cell_bits(shards)
     keyed = cut_lineage(
         docs.select("doc_id", (F.octet_length(text) + 1).cast("long").alias("size"), F.crc32(text).alias("text_crc32"), place.alias("place"))
-        .withColumn("cell", F.shiftrightunsigned("place", 64 - CELL_BITS).cast("int"))
+        .withColumn("cell", F.shiftrightunsigned("place", 64 - bits).cast("int"))
     )
     counts = {r["cell"]: r["count"] for r in keyed.groupBy("cell").count().collect()}
     pieces = docs.sparkSession.createDataFrame(

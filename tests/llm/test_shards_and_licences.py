@@ -21,8 +21,17 @@ def test_shards_are_even_and_slots_gapless(spark):
     assert sharding.shard_documents(documents(spark, []), 16).count() == 0
 
 
+def test_no_document_is_lost_with_many_shards():
+    for shards, counts in ((2000, dict.fromkeys(range(1 << sharding.cell_bits(2000)), 3)), (3000, {7: 10_000})):
+        placed = [0] * shards
+        for _, first, end, shard, _ in sharding.bounded_loads(counts, shards):
+            placed[shard] += end - first
+        assert sum(placed) == sum(counts.values())
+        assert max(placed) - min(placed) <= 1
+
+
 def test_overflow_alone_leaves_its_shard():
-    counts = {cell: 3 + cell % 5 for cell in range(sharding.CELLS)}
+    counts = {cell: 3 + cell % 5 for cell in range(1 << sharding.cell_bits(16))}
     total, owner = sum(counts.values()), sharding.ring(16)
     own = Counter()
     for cell, n in counts.items():
