@@ -55,13 +55,9 @@ def test_hot_user_before_an_aggregate(low_thresholds, events):
     assert "skew=true" in final_plan(users.signup_without_purchase(events))
 
 
-def test_hot_user_day_in_the_funnel(low_thresholds, events, monkeypatch):
-    plans, stage = [], funnel.stage
-
-    def staged(df, name):
-        plans.append(final_plan(df))
-        return stage(df, name)
-
-    monkeypatch.setattr(funnel, "stage", staged)
-    funnel.stage_steps(events)
-    assert "skew=true" in plans[1]
+def test_hot_user_day_in_the_funnel(events):
+    """The events are numbered over the whole table, so 60 stretches hold the hot
+    user's, and no list of events is longer than a stretch."""
+    hot = funnel.stretches(events).where("user_id = 'anonymous'")
+    assert hot.count() == 60_000 // funnel.STRETCH
+    assert funnel.funnel_user_progress(events).where("user_id = 'anonymous'").head()["stage"] == 3
