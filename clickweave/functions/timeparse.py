@@ -21,3 +21,22 @@ def parse_event_time(text: Column) -> Column:
     """
     parsed = F.try_to_timestamp(text, F.lit(_SPARK_PATTERN))
     return F.when(text.rlike(ISO_INSTANT_PATTERN), parsed)
+
+
+# Further layouts in which some clients send times, and Spark's patterns for them.
+# They name no zone and are taken as UTC.
+REPAIRABLE = {
+    r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}\z": "yyyy-MM-dd HH:mm:ssXXX",
+    r"^\d{4}/\d{2}/\d{2} \d{2}:\d{2}:\d{2}\z": "yyyy/MM/dd HH:mm:ssXXX",
+}
+EPOCH_SECONDS = r"^[0-9]{10}\z"
+
+
+def repair_event_time(text: Column) -> Column:
+    """``text`` in the layout of :func:`parse_event_time` if it is a time in one of
+    the further layouts or ten digits, the seconds since 1970; else null."""
+    seconds = F.when(text.rlike(EPOCH_SECONDS), F.timestamp_seconds(text.try_cast("long")))
+    utc = F.concat(text, F.lit("Z"))
+    times = [F.when(text.rlike(shape), F.try_to_timestamp(utc, F.lit(pattern))) for shape, pattern in REPAIRABLE.items()]
+    iso = F.date_format(F.to_utc_timestamp(F.coalesce(*times, seconds), F.current_timezone()), "yyyy-MM-dd'T'HH:mm:ss")
+    return F.concat(iso, F.lit("Z"))

@@ -22,6 +22,7 @@ DEPENDS = {
     "cleaned_rows": _RAW,
     "clean_events": (*_RAW, "cleaned_rows"),
     "merge_late_events": (("landed_events", "landed_merged"), "tagged_events", "cleaned_rows"),
+    "replay_quarantine": (("landed_events", "landed_repaired"), "tagged_events", "cleaned_rows"),
     "resume_after_stop": (("landed_events", "landed_by_arrival"), "tagged_events", "cleaned_rows"),
     "write_events_jsonl": (),
     "corrupt_line_quarantine": (),
@@ -63,7 +64,7 @@ CHECKED = (
     "rolling_active_users", "hourly_volume_moving_sum", "merge_late_events", "resume_after_stop",
     "write_events_jsonl", "file_arrival_lag", "corrupt_line_quarantine", "check_required_columns",
     "line_schema_drift", "clean_app_events", "hourly_volume_anomalies", "funnel_time_to_purchase",
-    "user_country_history", "product_affinity",
+    "user_country_history", "product_affinity", "replay_quarantine",
 )
 
 

@@ -387,3 +387,30 @@ def load_app_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     out = run_folder(spark, "app-feed")
     files = read_table(spark, data_dir, "input_files")
     return batch.load_app_feed(spark, _event_lines(spark, data_dir), files, f"{out}/tables", f"{out}/audit")
+
+
+def _published_tables(spark: SparkSession, data_dir: str) -> str:
+    """A new run folder with the tables of the web feed."""
+    from clickweave.plans import batch
+    from clickweave.session import run_folder
+
+    out = run_folder(spark, "tables")
+    batch.publish(spark, raw_events(spark, data_dir), out)
+    return out
+
+
+def refresh_late_partitions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the web feed's tables, bring them up to date with the late batch, and
+    return the dates that this replaced."""
+    from clickweave.plans import upsert
+
+    late = read_table(spark, data_dir, "late_events")
+    return upsert.refresh_late_partitions(spark, _published_tables(spark, data_dir), raw_events(spark, data_dir), late)
+
+
+def replay_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the web feed's tables, repair what can be repaired of the quarantine,
+    and return the cleaned events."""
+    from clickweave.plans import upsert
+
+    return upsert.replay_quarantine(spark, _published_tables(spark, data_dir), raw_events(spark, data_dir))
