@@ -50,6 +50,9 @@ DEPENDS = {
     "hourly_volume_anomalies": (*_CLEAN, "hourly_event_volume", "hourly_volume_moving_sum"),
 }
 
+# Views that are whole reports over inputs of their own.
+WHOLE = {"app_assisted_purchases": {"app_events": "clean_app_events"}}
+
 # Reports with a DuckDB formulation in this folder.
 CHECKED = (
     "quality_report", "clean_events", "parse_event_time", "dedup_keep_first", "quarantine_bad_records",
@@ -65,6 +68,7 @@ CHECKED = (
     "write_events_jsonl", "file_arrival_lag", "corrupt_line_quarantine", "check_required_columns",
     "line_schema_drift", "clean_app_events", "hourly_volume_anomalies", "funnel_time_to_purchase",
     "user_country_history", "product_affinity", "replay_quarantine",
+    "audience_reach", "app_assisted_purchases",
 )
 
 
@@ -93,7 +97,9 @@ def _chain(name: str) -> list[tuple[str, str]]:
 def duckdb_sql(name: str) -> str:
     """One DuckDB statement computing the report ``name``."""
     parts = [*_chain(name), (name, name)]
-    ctes = ",\n".join(f"{view} AS (\n{_text(file)}\n)" for view, file in parts)
+    texts = {view: duckdb_sql(report) for view, report in WHOLE.get(name, {}).items()}
+    texts |= {view: _text(file) for view, file in parts}
+    ctes = ",\n".join(f"{view} AS (\n{text}\n)" for view, text in texts.items())
     return f"WITH {ctes}\nSELECT * FROM {name}"
 
 

@@ -134,6 +134,40 @@ def purchase_last_click(cleaned: DataFrame) -> DataFrame:
     )
 
 
+ASSIST_SECONDS = 7 * 24 * 3600
+NOBODY = ("", "anonymous")
+
+
+def app_assisted_purchases(web: DataFrame, app: DataFrame, within_seconds: int = ASSIST_SECONDS) -> DataFrame:
+    """Per date: web purchases and their revenue, and how much of both follows a
+    visit of the same user to the app by ``within_seconds`` at most.
+
+    Visits and purchases of a user are merged in time order, visits first, and a
+    running maximum tells each purchase its latest visit.  So a purchase counts
+    once, and no user's rows are paired with each other.  Logged-out traffic names
+    nobody and is left out.
+    """
+    somebody = F.col("user_id").isNotNull() & ~F.col("user_id").isin(*NOBODY)
+    visits = app.where(somebody).select("user_id", "event_ts").distinct()
+    purchases = web.where(somebody & is_purchase()).select("user_id", "event_ts", "date", "purchase_value")
+    both = visits.withColumn("_visit", F.unix_micros("event_ts")).unionByName(purchases, allowMissingColumns=True)
+    order = [F.col("event_ts"), F.col("_visit").isNull()]
+    latest = running_sum(both, ["user_id"], order, minute_bucket("event_ts"), F.col("_visit"), "_latest", how="max")
+    assisted = F.coalesce(F.unix_micros("event_ts") - F.col("_latest") <= within_seconds * 1_000_000, F.lit(False))
+    value = F.col("purchase_value")
+    return (
+        latest.where(F.col("_visit").isNull())
+        .withColumn("_assisted", assisted)
+        .groupBy("date")
+        .agg(
+            F.count(F.lit(1)).alias("purchases"),
+            F.count_if("_assisted").alias("assisted_purchases"),
+            exact_sum(value).alias("revenue"),
+            F.coalesce(exact_sum(F.when(F.col("_assisted"), value)), F.lit(0.0)).alias("assisted_revenue"),
+        )
+    )
+
+
 def product_affinity(cleaned: DataFrame) -> DataFrame:
     """Pairs of products clicked or bought in the same visit of a user, and how
     much more often than by chance (``lift``).
@@ -153,6 +187,6 @@ def product_affinity(cleaned: DataFrame) -> DataFrame:
         .agg(F.count(F.lit(1)).alias("baskets_both"))
         .join(held.select(F.col("product_id").alias("product_a"), F.col("_n").alias("baskets_a")), "product_a")
         .join(held.select(F.col("product_id").alias("product_b"), F.col("_n").alias("baskets_b")), "product_b")
-        .withColumn("lift", F.col("baskets_both") * F.lit(total) / (F.col("baskets_a") * F.col("baskets_b")))
+        .withColumn("lift", F.col("baskets_both") * F.lit(float(total)) / (F.col("baskets_a").cast("double") * F.col("baskets_b")))
         .select("product_a", "product_b", "baskets_both", "baskets_a", "baskets_b", "lift")
     )

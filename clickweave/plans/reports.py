@@ -414,3 +414,63 @@ def replay_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     from clickweave.plans import upsert
 
     return upsert.replay_quarantine(spark, _published_tables(spark, data_dir), raw_events(spark, data_dir))
+
+
+def publish_table_versions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the web feed's tables, then those with the late batch; returns the
+    rows of each table in each version."""
+    from clickweave.plans import batch, versions
+    from clickweave.session import run_folder
+
+    raw, late = raw_events(spark, data_dir), read_table(spark, data_dir, "late_events")
+    published = versions.PublishedTables(spark, run_folder(spark, "versions"))
+    published.publish(lambda folder: batch.publish(spark, raw, folder))
+    published.publish(lambda folder: batch.merge_and_publish(spark, raw, late, folder))
+    return versions.version_report(published, ["cleaned_events", "bad_records", *batch.SUMMARIES])
+
+
+def quarantine_app_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the app feed's records without a readable time, with all their keys."""
+    from clickweave.plans import batch
+    from clickweave.session import run_folder
+    from clickweave.sources import lines
+
+    out = f"{run_folder(spark, 'bad-app-records')}/bad_app_records"
+    bad = lines.bad_records_of(lines.parse_lines(_event_lines(spark, data_dir)))
+    batch.write_quarantine(bad, out)
+    return spark.read.parquet(out).select(*bad.columns)
+
+
+def audience_reach(spark: SparkSession, data_dir: str) -> DataFrame:
+    from clickweave.operators import reach
+
+    cleaned = cleaned_events(spark, data_dir)
+    return reach.audience_reach(reach.daily_audience(cleaned, reach.number_users(cleaned)))
+
+
+def app_assisted_purchases(spark: SparkSession, data_dir: str) -> DataFrame:
+    return products.app_assisted_purchases(cleaned_events(spark, data_dir), clean_app_events(spark, data_dir))
+
+
+def store_events_for_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the cleaned events by user and time; returns what each file holds."""
+    from clickweave.plans import sharing
+    from clickweave.session import run_folder
+
+    return sharing.store_for_lookup(cleaned_events(spark, data_dir), run_folder(spark, "lookup"))
+
+
+EXPORT_SECRET = "spark.clickweave.exportSecret"
+
+
+def anonymised_events_export(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store and return the cleaned events without the people behind them.  The
+    setting ``EXPORT_SECRET`` gives the secret of the keys; without it they hold for
+    this export only."""
+    import secrets
+
+    from clickweave.plans import sharing
+    from clickweave.session import run_folder
+
+    secret = spark.conf.get(EXPORT_SECRET, None) or secrets.token_hex(32)
+    return sharing.export_anonymised(cleaned_events(spark, data_dir), run_folder(spark, "export"), secret)
