@@ -57,8 +57,9 @@ def lowered(text: str) -> str:
     return lower if len(lower) == len(text) else "".join(c.lower()[0] for c in text)
 
 
-def repetitions_for(recall: float, hit_chance: float) -> int:
-    return math.ceil(math.log(1 - recall) / math.log(1 - hit_chance))
+def repetitions_for(recall: float, hit_chance: float, blocks: int = 1) -> int:
+    """Repetitions until one of ``blocks`` is found; each has its own chance."""
+    return math.ceil(math.log(1 - recall) / math.log(1 - hit_chance) / blocks)
 
 
 def best_match(item: list[int], words: list[int]) -> tuple[int, int]:
@@ -94,44 +95,61 @@ class Items:
         self.symbols = {w: i for i, w in enumerate(sorted({w for _, words in spelled for w in words}), 1)}
         self.words = [[self.symbols[w] for w in words] for _, words in spelled if words]
         random = np.random.default_rng(SEED)
-        self.repetitions = repetitions_for(recall, HIT_CHANCE)
+        # Long items have several blocks that don't overlap, and need fewer repetitions.
+        kinds = [
+            (min(len(w), BLOCK_WORDS), repetitions_for(recall, HIT_CHANCE, max(1, len(w) // BLOCK_WORDS))) for w in self.words
+        ]
         seen = Counter(w for words in self.words for w in words)
         length = {i: len(w) for w, i in self.symbols.items()}
-        self.rare = np.zeros(len(self.symbols) + 1, np.int64)
         # Bits for each word and repetition, one for each step; the last row is padding.
-        self.steps = random.integers(0, 1 << 62, (self.repetitions, len(self.symbols) + 2), np.int64)
+        self.steps = random.integers(0, 1 << 62, (max((r for _, r in kinds), default=0), len(self.symbols) + 2), np.int64)
         self.tables = {}
-        for size in sorted({min(len(w), BLOCK_WORDS) for w in self.words}):
-            blocks = [(i, at) for i, w in enumerate(self.words) if min(len(w), BLOCK_WORDS) == size for at in self._starts(len(w), size)]
+        for size, repetitions in sorted(set(kinds)):
+            own = [i for i, kind in enumerate(kinds) if kind == (size, repetitions)]
+            blocks = [(i, at) for i in own for at in self._starts(len(self.words[i]), size)]
+            rare = np.zeros(len(self.symbols) + 1, np.int64)
             rows = np.array([self.words[i][at : at + size] for i, at in blocks])
             for block in rows.tolist():
                 rarest = sorted(block, key=lambda w: (seen[w], -length[w]))
-                self.rare[rarest[: math.floor(MOST_BLOCK_EDITS * size) + 1]] = 1
+                rare[rarest[: math.floor(MOST_BLOCK_EDITS * size) + 1]] = 1
             # Half the steps pass a word, so 2 x size steps use up most blocks.
             # Places come from equal parts of them, else many show the same word.
             part = max(1, 2 * size // SAMPLED_PLACES)
-            places = [np.arange(0, 2 * size, part)[:SAMPLED_PLACES] + random.integers(0, part) for _ in range(self.repetitions)]
-            keys = [self.embedded(rows.ravel(), np.arange(len(rows)) * size, size, r, p) for r, p in enumerate(places)]
+            places = [np.arange(0, 2 * size, part)[:SAMPLED_PLACES] + random.integers(0, part) for _ in range(repetitions)]
+            keys = [self.embedded(rows.ravel(), np.arange(len(rows)) * size, size, r, p)[0] for r, p in enumerate(places)]
             orders = [np.argsort(k, kind="stable") for k in keys]
-            self.tables[size] = (places, [k[o] for k, o in zip(keys, orders, strict=True)], orders, np.array(blocks))
+            self.tables[size, repetitions] = (places, [k[o] for k, o in zip(keys, orders, strict=True)], orders, np.array(blocks), rare)
 
     @staticmethod
     def _starts(length: int, size: int) -> list[int]:
         return sorted({*range(0, length - size + 1, size), length - size})
 
-    def embedded(self, words: np.ndarray, starts: np.ndarray, size: int, repetition: int, places: np.ndarray) -> np.ndarray:
-        """What the windows of ``size`` words from ``starts`` hold at the
-        sampled places of their embedding, as one number.  Past the end of its
-        text a window holds padding, like a block that is used up."""
+    def embedded(
+        self, words: np.ndarray, starts: np.ndarray, size: int, repetition: int, places: np.ndarray, among: np.ndarray | None = None
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """What the windows of ``size`` words from ``starts`` hold at the sampled
+        places of their embedding, as one number, and the windows it is for.  Past
+        the end of its text a window holds padding, like a block that is used up.
+
+        With ``among``, sorted numbers of blocks, only windows whose number is one
+        of them are walked to the end: the others are left at the first place
+        where no block is like them.
+        """
         padding, bits = len(self.symbols) + 1, self.steps[repetition]
-        walked, key = np.zeros(len(starts), np.int64), np.zeros(len(starts), np.int64)
+        kept, walked, key = np.arange(len(starts)), np.zeros(len(starts), np.int64), np.zeros(len(starts), np.int64)
+        places_left = len(places)
         for step in range(int(places[-1]) + 1):
             symbol = np.where(walked < size, words[starts + np.minimum(walked, size - 1)], padding)
             symbol[symbol < 0] = padding
             if step in places:
                 key = key * (padding + 1) + symbol
+                places_left -= 1
+                if among is not None:
+                    begun = among // (padding + 1) ** places_left
+                    like = begun[np.minimum(np.searchsorted(begun, key), len(begun) - 1)] == key
+                    kept, starts, walked, key, symbol = (x[like] for x in (kept, starts, walked, key, symbol))
             walked += bits[symbol] >> (step % 62) & 1
-        return key
+        return key, kept
 
     def find(self, texts: list[str | None]) -> Iterator[list[tuple[int, int, int, int, int]]]:
         """For each text its passages near items, as (item, edits, item words,
@@ -157,23 +175,23 @@ class Items:
         found: dict[int, set[tuple[int, int]]] = {}
         lengths = np.array([len(w) for w in self.words])
         known = np.cumsum(symbols > 0)
-        rare = np.cumsum(np.where(symbols > 0, self.rare[symbols], 0))
-        for size, (places, keys, orders, blocks) in self.tables.items():
+        for (size, repetitions), (places, keys, orders, blocks, rare_words) in self.tables.items():
+            rare = np.cumsum(np.where(symbols > 0, rare_words[symbols], 0))
             least = size - math.floor(MOST_BLOCK_EDITS * size)
             # Texts begin after BLOCK_WORDS places, so a window has one before it.
             # It begins in a text and may reach past its end, but not into the next:
             # words may be missing from an item that ends a text or is all of it.
             near = (known[size:] - known[:-size] >= least) & (rare[size:] > rare[:-size]) & (symbols[1 : 1 - size or None] >= 0)
             windows = np.flatnonzero(near) + 1
-            for repetition in range(self.repetitions if len(windows) else 0):
-                own = self.embedded(symbols, windows, size, repetition, places[repetition])
+            for repetition in range(repetitions if len(windows) else 0):
+                own, kept = self.embedded(symbols, windows, size, repetition, places[repetition], keys[repetition])
                 first = np.searchsorted(keys[repetition], own, "left")
                 count = np.searchsorted(keys[repetition], own, "right") - first
                 hit = np.flatnonzero(count)
                 count = count[hit]
                 nth = np.arange(count.sum()) - np.repeat(np.cumsum(count) - count, count)
                 block = blocks[orders[repetition][np.repeat(first[hit], count) + nth]]
-                window = np.repeat(windows[hit], count)
+                window = np.repeat(windows[kept[hit]], count)
                 text = np.searchsorted(starts, window, "right") - 1
                 half = (window - starts[text] - block[:, 1]) // np.maximum(1, lengths[block[:, 0]] // 2)
                 for i, item, place in np.unique(np.stack([text, block[:, 0], half], 1), axis=0).tolist():
