@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import os
 import re
+import string
 import zlib
 from array import array
 from collections.abc import Iterator
@@ -28,7 +29,8 @@ END_ID = 0
 STRIPE_BYTES = 64 << 20
 ROWS_PER_INDEX = 1000
 TEXTS_AT_ONCE = 200
-WORD = re.compile(r"[ \n]*+[^\W_]++(?=[.,;:!?])|[ \n]*+[^ \n]++|[ \n]++")
+WORD = re.compile(r"[ \n]*+[^ \n]++|[ \n]++")
+LONG_SPACES = tuple(a + b + c for a in " \n" for b in " \n" for c in " \n")
 OTHER_SPACE = re.compile(r"[\t\r\v\f\x1c-\x1f\x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]")
 # Words remembered by a worker, and the longest of them.
 MOST_KNOWN = 400_000
@@ -48,6 +50,51 @@ def tokenizer_path() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
 
 
+class KnownWords(dict):
+    """Token ids, as bytes, of words with the spaces before them; unknown words are
+    encoded when they are first asked for."""
+
+    def __init__(self, path: str):
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs a task on each core
+        from tokenizers import Tokenizer
+
+        super().__init__()
+        self.tokenizer = Tokenizer.from_file(path)
+        self.merge = self.tokenizer.model.tokenize
+        self.letters = byte_letters()
+        self.older: dict[str, bytes] = {}  # words used again come back
+
+    def whole(self, text: str) -> bytes:
+        """Ids of a text that is encoded as it is."""
+        return array("i", self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids).tobytes()
+
+    def _encoded(self, word: str) -> bytes:
+        """Letters with at most one space before them are never cut, so they go
+        straight to the vocabulary's merges.  Marks after letters, and a line end
+        before a word, are always cut off."""
+        if word.isalpha() or (word[:1] == " " and word[1:].isalpha()):
+            return array("i", [t.id for t in self.merge(word.encode().decode("latin-1").translate(self.letters))]).tobytes()
+        letters = word.rstrip(string.punctuation)
+        if letters != word and letters[-1:].isalpha():
+            return self[letters] + self[word[len(letters) :]]
+        if word[0] == "\n" and word[1:2].isalpha():
+            return self["\n"] + self[word[1:]]
+        return self.whole(word)
+
+    def __missing__(self, word: str) -> bytes:
+        ids = self.older.get(word)
+        if ids is None:
+            ids = self._encoded(word) if word else b""
+        if len(word) <= LONGEST_KNOWN:
+            self[word] = ids
+        return ids
+
+    def forget_old(self) -> None:
+        if len(self) > MOST_KNOWN:
+            self.older = dict(self)
+            self.clear()
+
+
 class Encoder:
     """Token ids by the ``tokenizers`` library, with a memory for words.
 
@@ -59,54 +106,25 @@ class Encoder:
     """
 
     def __init__(self, path: str):
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs a task on each core
-        from tokenizers import Tokenizer
+        self.known = KnownWords(path)
 
-        self.tokenizer = Tokenizer.from_file(path)
-        self.letters = byte_letters()
-        (self.line_end,) = self._ids("\n")
-        self.known: dict[str, bytes] = {}
-        self.older: dict[str, bytes] = {}  # words used again go back to known
-
-    def _ids(self, text: str) -> np.ndarray:
-        return np.array(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, "<i4")
-
-    def _learn(self, words: list[str]) -> None:
-        """Encode words.  Letters with at most one space before them are never
-        cut, so they go straight to the vocabulary's merges.  Of the others,
-        those without line ends are encoded all at once, one to a line."""
-        merge, plain = self.tokenizer.model.tokenize, []
-        for word in words:
-            if word.isalpha() or (word[0] == " " and word[1:].isalpha()):
-                spelled = word.encode().decode("latin-1").translate(self.letters)
-                self.known[word] = array("i", [t.id for t in merge(spelled)]).tobytes()
-            elif "\n" not in word and not word.isspace() and not OTHER_SPACE.search(word):
-                plain.append(word)
-        ids = self._ids("\n".join(plain))
-        ends = [*(np.flatnonzero(ids == self.line_end) * 4).tolist(), 4 * len(ids)]
-        raw, start = ids.tobytes(), 0
-        for word, end in zip(plain, ends, strict=True) if plain else ():
-            self.known[word] = raw[start:end]
-            start = end + 4
-        for word in words:
-            if word not in self.known:
-                self.known[word] = self._ids(word).tobytes()
+    def _words(self, text: str) -> list[str]:
+        """The text cut before each space and line end.  Runs of three or more, and
+        of two at the end, may be one token, so they stay together."""
+        if "\0" in text or text[-2:].isspace() or any(map(text.__contains__, LONG_SPACES)):
+            return WORD.findall(text)
+        return text.replace(" ", "\0 ").replace("\n", "\0\n").split("\0")
 
     def encode(self, texts: list[str | None]) -> list[np.ndarray]:
         """Ids of each text, and the end id.  Null counts as empty."""
-        parts = [[t] if OTHER_SPACE.search(t) else WORD.findall(t) for t in (t or "" for t in texts)]
-        words = set().union(*parts)
-        if len(self.known) > MOST_KNOWN:
-            self.known, self.older = {}, self.known
-        unknown = words.difference(self.known)
-        self.known.update({w: self.older[w] for w in unknown if w in self.older})
-        new = [w for w in unknown if w not in self.known]
-        self._learn(new)
-        end = np.array([END_ID], "<i4").tobytes()
-        ids = [np.frombuffer(b"".join(map(self.known.__getitem__, p)) + end, "<i4") for p in parts]
-        for word in new:
-            if len(word) > LONGEST_KNOWN:
-                del self.known[word]
+        self.known.forget_old()
+        end, ids, known = np.array([END_ID], "<i4").tobytes(), [], self.known.__getitem__
+        for text in texts:
+            if text and OTHER_SPACE.search(text):
+                raw = self.known.whole(text)
+            else:
+                raw = b"".join(map(known, self._words(text or "")))
+            ids.append(np.frombuffer(raw + end, "<i4"))
         return ids
 
 
