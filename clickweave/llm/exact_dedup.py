@@ -16,6 +16,7 @@ level.  A key's slot is the rank of its bit over all levels.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -39,6 +40,8 @@ class PerfectHash:
     """Slots 0 to n - 1 for n distinct digests, an (n, 32) array of bytes."""
 
     def __init__(self, digests: np.ndarray):
+        if len(np.unique(digests, axis=0)) < len(digests):
+            raise ValueError("an index holds a digest twice; merge_indexes joins the indexes of several loads")
         self.levels: list[np.ndarray] = []
         left = np.arange(len(digests))
         while len(left):
@@ -100,23 +103,36 @@ def digest_groups(rows: DataFrame) -> DataFrame:
     )
 
 
+def merge_indexes(*indexes: DataFrame) -> DataFrame:
+    """One index of several loads, the earliest first.  Of a text that several of
+    them know, the winner of the earliest stays; group sizes add up."""
+    loads = [index.select(F.lit(load).alias("load"), "digest", *SLOT) for load, index in enumerate(indexes)]
+    return reduce(DataFrame.unionByName, loads).groupBy("digest").agg(
+        *(F.min_by(c, "load").alias(c) for c in ("keep_id", "keep_row")), F.sum("group_size").alias("group_size")
+    )
+
+
 def _block(digest: str, blocks: int) -> Column:
     return (F.conv(F.substring(F.hex(digest), 1, 8), 16, 10).cast("long") % blocks).cast("int")
 
 
-def look_up(rows: DataFrame, index: DataFrame) -> DataFrame:
+def look_up(rows: DataFrame, index: DataFrame, sizes: DataFrame | None = None) -> DataFrame:
     """``rows`` (doc_id, row, digest) with ``keep_id``, ``keep_row`` and
     ``group_size`` from ``index`` (digest and these three), null where the index
     does not know the digest.
 
     Rows and index meet block by block.  The few digests with a large share of
-    all rows have an index of their own, which goes to every task, so that their
-    rows are answered where they are.
+    ``rows`` have an index of their own, which goes to every task, so that their
+    rows are answered where they are, known or not.  ``sizes`` tells how many rows
+    have each digest (``n``), if that is known.
     """
-    total, known = index.agg(F.sum("group_size"), F.count(F.lit(1))).collect()[0]
-    blocks = max(1, -(-known // KEYS_PER_BLOCK))
+    if sizes is None:
+        sizes = cut_lineage(rows.groupBy("digest").agg(F.count(F.lit(1)).alias("n")))
+    total = sizes.agg(F.sum("n")).head()[0] or 0
+    blocks = max(1, -(-index.count() // KEYS_PER_BLOCK))
     id_type = index.schema["keep_id"].dataType.simpleString()
-    hot = index.where(F.col("group_size") > min(HOT_ROWS, max(1.0, HOT_SHARE * (total or 0)))).toArrow()
+    often = sizes.where(F.col("n") > min(HOT_ROWS, max(1.0, HOT_SHARE * total))).select("digest")
+    hot = often.join(index, "digest", "left").toArrow()
     hot_block = Block(_bytes(hot["digest"]), hot.select(SLOT))
     schema = f"doc_id {id_type}, row long, digest binary, keep_id {id_type}, keep_row long, group_size long"
 
@@ -127,16 +143,18 @@ def look_up(rows: DataFrame, index: DataFrame) -> DataFrame:
 
     def answer_hot(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            yield from answer(pa.Table.from_batches([batch]), hot_block).combine_chunks().to_batches()
+            table = pa.Table.from_batches([batch])
+            is_hot = pa.array(hot_block.find(_bytes(table["digest"])) >= 0)
+            yield from answer(table, hot_block).append_column("hot", is_hot).combine_chunks().to_batches()
 
     def answer_block(asked: pa.Table, slots: pa.Table) -> pa.Table:
         return answer(asked, Block(_bytes(slots["digest"]), slots.select(SLOT)))
 
-    first = stage(rows.select("doc_id", "row", "digest").mapInArrow(answer_hot, schema), "answered")
-    asked = first.where("keep_row is null").select("doc_id", "row", "digest", _block("digest", blocks).alias("block"))
+    first = stage(rows.select("doc_id", "row", "digest").mapInArrow(answer_hot, f"{schema}, hot boolean"), "answered")
+    asked = first.where("not hot").select("doc_id", "row", "digest", _block("digest", blocks).alias("block"))
     slots = index.withColumn("block", _block("digest", blocks))
     rest = asked.groupBy("block").cogroup(slots.groupBy("block")).applyInArrow(answer_block, schema)
-    return first.where("keep_row is not null").unionByName(rest)
+    return first.where("hot").drop("hot").unionByName(rest)
 
 
 def digest_rows(docs: DataFrame) -> DataFrame:
@@ -150,7 +168,8 @@ def exact_duplicates(docs: DataFrame, index: DataFrame | None = None) -> DataFra
     of those with the same text), ``group_size``, ``kept`` and ``text_sha256``.
 
     ``index`` holds the digests known from earlier loads, as
-    :func:`digest_groups` gives them; repeats of those texts are not kept.
+    :func:`digest_groups` and :func:`merge_indexes` give them; repeats of those
+    texts are not kept.
     Without it, the index is made of the documents themselves, so each text's
     winner is among them.
 
@@ -160,7 +179,9 @@ def exact_duplicates(docs: DataFrame, index: DataFrame | None = None) -> DataFra
     """
     rows = digest_rows(docs)
     own = index is None
-    answers = look_up(rows, cut_lineage(digest_groups(rows)) if own else index)
+    if own:
+        index = cut_lineage(digest_groups(rows))
+    answers = look_up(rows, index, index.select("digest", F.col("group_size").alias("n")) if own else None)
     if own:
         kept = F.col("row") == F.col("keep_row")
     else:

@@ -3,6 +3,7 @@
 import hashlib
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from clickweave.llm import exact_dedup as ed
@@ -52,3 +53,27 @@ def test_earlier_loads_win(spark):
 
 def test_empty_table(spark):
     assert ed.exact_duplicates(documents(spark, [])).count() == 0
+
+
+def test_loads_in_turn_equal_one_load_over_all(spark):
+    """The second load is mostly one text that is new to the index."""
+    loads = [[f"text {i % 30}" for i in range(60)], ["a new text"] * 400 + ["text 3", "other"], ["other", "a new text", "last", None]]
+    first_id, index, kept = 0, None, []
+    for texts in loads:
+        docs = documents(spark, texts).withColumn("doc_id", F.col("doc_id") + first_id)
+        found = ed.exact_duplicates(docs, index)
+        assert found.count() == len(texts)
+        kept += [r["text_sha256"] for r in found.where("kept").collect()]
+        groups = ed.digest_groups(ed.digest_rows(docs))
+        index = ed.cut_lineage(groups if index is None else ed.merge_indexes(index, groups))
+        first_id += len(texts)
+    every = [t for texts in loads for t in texts]
+    whole = {r["digest"].hex(): r["group_size"] for r in ed.digest_groups(ed.digest_rows(documents(spark, every))).collect()}
+    assert sorted(kept) == sorted(whole)
+    assert {r["digest"].hex(): r["group_size"] for r in index.collect()} == whole
+    assert {r["keep_id"] for r in index.where("group_size > 300").collect()} == {459}
+
+
+def test_an_index_with_equal_digests_is_refused():
+    with pytest.raises(ValueError, match="merge_indexes"):
+        ed.PerfectHash(np.concatenate([digests(3), digests(2)]))
