@@ -10,7 +10,7 @@ that is not there counts as the list's length.  The nearest language wins.
 from __future__ import annotations
 
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Collection, Iterator
 from functools import lru_cache
 
 import numpy as np
@@ -131,13 +131,18 @@ def identify(docs: DataFrame, profiles: Profiles) -> DataFrame:
     return docs.select("doc_id", "text").mapInArrow(predict, f"doc_id {id_type}, lang_pred string, score double")
 
 
-def with_known_language(docs: DataFrame, profiles: Profiles) -> DataFrame:
-    """``docs``, all columns, without those whose language is ``und``: null
-    texts and texts without letters."""
+def with_known_language(docs: DataFrame, profiles: Profiles, languages: Collection[str] | None = None) -> DataFrame:
+    """``docs``, all columns, without those in no known language: texts that share
+    no n-gram with any profile, null texts and texts without letters.  With
+    ``languages``, only documents in one of them stay."""
+
+    def wanted(text: str | None) -> bool:
+        language, score = profiles.nearest(text)
+        return score > 0 and (languages is None or language in languages)
 
     def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             texts = batch.column(batch.schema.get_field_index("text"))
-            yield batch.filter(pa.array([profiles.nearest(t.as_py())[0] != UNKNOWN for t in texts], pa.bool_()))
+            yield batch.filter(pa.array([wanted(t.as_py()) for t in texts], pa.bool_()))
 
     return docs.mapInArrow(keep, docs.schema)

@@ -44,6 +44,15 @@ def test_odd_rows_have_languages_or_none(spark):
     assert language_id.identify(docs, empty).where("lang_pred <> 'und'").count() == 0
 
 
+def test_only_documents_in_known_languages_stay(spark):
+    profiles = language_id.learn_profiles(
+        spark.createDataFrame([("one two text", "en"), ("αβγ δεζ", "el")], "text string, lang string")
+    )
+    docs = documents(spark, ["two", "βγ", "日本語", "12", None])
+    assert [r["doc_id"] for r in language_id.with_known_language(docs, profiles).orderBy("doc_id").collect()] == [0, 1]
+    assert [r["doc_id"] for r in language_id.with_known_language(docs, profiles, {"el"}).collect()] == [1]
+
+
 def test_quality_of_unseen_texts(spark):
     draw, texts = random.Random(4), []
     common = words(40, 9)
