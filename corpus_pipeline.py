@@ -15,7 +15,8 @@ from clickweave.session import stage
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents whose text is in no language: those without letters."""
+    """Drop documents in none of the languages that the corpus names, and those
+    without letters."""
     return language_id.with_known_language(docs, language_id.learn_profiles(docs))
 
 
