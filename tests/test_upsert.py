@@ -90,6 +90,7 @@ def test_replay_adds_repaired_records_once(spark, data):
     assert files(f"{out}/cleaned_events") == before
 
 
+@pytest.mark.parametrize("data", ["odd"], indirect=True)
 def test_a_replay_that_stopped_is_finished_by_the_next(spark, data, monkeypatch):
     folder, raw, out = data
 
