@@ -142,3 +142,37 @@ def test_addresses_with_many_zeros():
     text = "0" * 5000 + "1.0.00.255"
     assert (1, 0, len(text)) in pd.base_spans(text)
     assert pd.base_spans("1.2.3.0256") == []
+
+
+def test_leaks_equal_a_comparison_with_every_item(spark):
+    """Texts with items of every length, a fifth of whose words are missing or new."""
+    draw, items, texts, hits = random.Random(8), [], [], 0
+    vocabulary = words(900, 31)
+    for size in range(6, 60):
+        items.append(draw.choices(vocabulary, k=size))
+        for _ in range(3):
+            copy = list(items[-1])
+            for at in sorted(draw.sample(range(size), size // 5), reverse=True):
+                copy[at : at + 1] = draw.choice(([], ["new"]))
+            texts.append(" ".join([*draw.choices(vocabulary, k=30), *copy, *draw.choices(vocabulary, k=30)]))
+    benchmark = spark.createDataFrame([(i, " ".join(w)) for i, w in enumerate(items)], "item_id long, text string")
+    found = {(r["doc_id"], r["item_id"]): r["edits"] for r in dc.find_leaks(documents(spark, texts), benchmark).collect()}
+    near = {}
+    for i, text in enumerate(texts):
+        symbols = {w: n for n, w in enumerate({*text.split(), *vocabulary})}
+        for j, item in enumerate(items):
+            edits, _ = dc.best_match([symbols[w] for w in item], [symbols[w] for w in text.split()])
+            if edits <= len(item) / 5:
+                near[i, j] = edits
+    assert len(near) >= len(texts) and set(found) <= set(near)
+    for first in range(0, 54, 9):  # items of nine lengths each
+        some = {k for k in near if first <= k[1] < first + 9}
+        assert len(some & set(found)) >= 0.95 * len(some)
+    assert all(near[k] <= edits for k, edits in found.items())
+
+
+def test_leaks_of_empty_tables(spark):
+    none, some = documents(spark, []), documents(spark, ["a b c d e f g"])
+    benchmark = some.select(some.doc_id.alias("item_id"), "text")
+    assert dc.find_leaks(none, benchmark).count() == dc.find_leaks(some, benchmark.where("false")).count() == 0
+    assert dc.without_leaks(some, benchmark.where("false")).count() == 1

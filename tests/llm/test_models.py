@@ -78,3 +78,11 @@ def test_temperature_softens_overconfident_margins():
     true = draw.normal(0, 1, 5000)
     y = (draw.random(5000) < 1 / (1 + np.exp(-true))).astype(float)
     assert 3 < quality_model.fit_temperature(4 * true, y) < 5.5
+
+
+def test_tables_without_documents(spark):
+    none = documents(spark, [])
+    assert language_id.identify(none, language_id.learn_profiles(none)).count() == 0
+    assert language_id.with_known_language(none, language_id.learn_profiles(none)).count() == 0
+    labels = spark.createDataFrame([], "doc_id long, quality int")
+    assert quality_model.score_quality(none, quality_model.learn_quality(none, labels)).count() == 0

@@ -23,3 +23,10 @@ def test_stages(spark):
     assert kept == set(clean)
     rows = corpus_pipeline.run(spark, folder).orderBy("start").collect()
     assert len(rows) == len(clean) and rows[0]["start"] == 0
+
+
+def test_tables_without_documents(spark):
+    folder = run_folder(spark, "pipeline-test")
+    spark.createDataFrame([], "doc_id long, text string, lang string, source string, n_chars long").write.parquet(f"{folder}/documents.parquet")
+    spark.createDataFrame([(1, "a b c d e f")], "item_id long, text string").write.parquet(f"{folder}/benchmark.parquet")
+    assert corpus_pipeline.run(spark, folder).count() == 0

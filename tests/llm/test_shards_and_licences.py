@@ -91,3 +91,7 @@ def test_whole_licences_are_found_however_wrapped_and_titled(spark):
     docs = documents(spark, [*terms, f"BSD 3-Clause License\n\n{named}", f"MIT License\n\n{mit}"])
     found = {r["doc_id"]: r["licence"] for r in licence_scan.find_licences(docs).where("scope = 'document'").collect()}
     assert found == dict(enumerate(["Apache-2.0"] * len(terms) + ["BSD-3-Clause", "MIT"]))
+
+
+def test_no_licences_in_an_empty_table(spark):
+    assert licence_scan.find_licences(documents(spark, [])).count() == 0
