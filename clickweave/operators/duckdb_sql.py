@@ -38,6 +38,7 @@ DEPENDS = {
     "bot_traffic_daily": _RAW,
     "rule_counts_by_file": _RAW,
     "duplicate_id_report": (),
+    "flatten_payload": (),
     "column_profile": (),
     "funnel_user_progress": _CLEAN,
     "funnel_analysis": (*_CLEAN, "funnel_user_progress"),
@@ -68,7 +69,7 @@ CHECKED = (
     "write_events_jsonl", "file_arrival_lag", "corrupt_line_quarantine", "check_required_columns",
     "line_schema_drift", "clean_app_events", "hourly_volume_anomalies", "funnel_time_to_purchase",
     "user_country_history", "product_affinity", "replay_quarantine",
-    "audience_reach", "app_assisted_purchases",
+    "audience_reach", "app_assisted_purchases", "flatten_payload",
 )
 
 
