@@ -23,6 +23,7 @@ DEPENDS = {
     "clean_events": (*_RAW, "cleaned_rows"),
     "merge_late_events": (("landed_events", "landed_merged"), "tagged_events", "cleaned_rows"),
     "replay_quarantine": (("landed_events", "landed_repaired"), "tagged_events", "cleaned_rows"),
+    "restated_days": (("landed_events", "landed_merged"), "tagged_events", "cleaned_rows"),
     "resume_after_stop": (("landed_events", "landed_by_arrival"), "tagged_events", "cleaned_rows"),
     "write_events_jsonl": (),
     "corrupt_line_quarantine": (),
@@ -69,7 +70,7 @@ CHECKED = (
     "write_events_jsonl", "file_arrival_lag", "corrupt_line_quarantine", "check_required_columns",
     "line_schema_drift", "clean_app_events", "hourly_volume_anomalies", "funnel_time_to_purchase",
     "user_country_history", "product_affinity", "replay_quarantine",
-    "audience_reach", "app_assisted_purchases", "flatten_payload",
+    "audience_reach", "app_assisted_purchases", "flatten_payload", "restated_days",
 )
 
 

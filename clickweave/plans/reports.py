@@ -429,6 +429,17 @@ def publish_table_versions(spark: SparkSession, data_dir: str) -> DataFrame:
     return versions.version_report(published, ["cleaned_events", "bad_records", *batch.SUMMARIES])
 
 
+def restated_days(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the late batch changes daily figures that were published without it."""
+    from clickweave.plans import totals, upsert
+    from clickweave.session import run_folder
+
+    deliveries = totals.DeliveryTotals(spark, run_folder(spark, "totals"))
+    deliveries.add(0, cleaned_events(spark, data_dir))
+    deliveries.add(1, upsert.new_survivors(read_table(spark, data_dir, "late_events"), raw_events(spark, data_dir)))
+    return deliveries.restated_days(1)
+
+
 def quarantine_app_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the app feed's records without a readable time, with all their keys."""
     from clickweave.plans import batch
