@@ -2,10 +2,10 @@
 
 Patterns find the base spans: e-mail and IP addresses, payment cards and phone
 numbers.  Other mentions look alike but miss a mark, such as a phone number
-repeated without its plus sign.  In each document all mentions form a
-conditional random field.  Neighbours are linked in a chain, and a mention is
-also linked, at any distance, to the last one that is the same or similar (skip
-edges).  Loopy message passing then makes labels agree, and mentions that are
+repeated without its plus sign, or a card that runs into another number.  In
+each document all mentions form a conditional random field.  Neighbours are
+linked in a chain, and a mention is also linked, at any distance, to the last
+one that is the same or similar (skip links).  Loopy message passing then makes labels agree, and mentions that are
 almost certainly personal data become spans too.
 
 The field's potentials are counted over all documents, with the base spans as
@@ -16,9 +16,12 @@ from __future__ import annotations
 
 import hashlib
 import re
+import sys
+from array import array
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
+from heapq import merge
 
 import numpy as np
 import pyarrow as pa
@@ -27,6 +30,7 @@ from pyspark.sql import functions as F
 
 KINDS = ("email", "ip", "card", "phone")
 NONE = len(KINDS)
+UNKNOWN = -1
 LOCAL_PART = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-"
 DOMAIN = re.compile(r"[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
 # A match that fails at the start of a run of digits fails inside it too.
@@ -36,10 +40,12 @@ PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 DIGIT = re.compile(r"[0-9]")
 NOT_DIGIT = re.compile(r"[^0-9]+")
 MENTION = re.compile(r"[^\s@]{1,64}@[^\s@]{1,255}|[+(]{0,2}[0-9](?:[ ().-]{0,2}[0-9]){7,}")
+LONG_NUMBER = re.compile(r"(?<![0-9().-])[0-9](?:[().-]{0,2}[0-9]){7,}(?![0-9().-])")
 # Mentions are similar if their last digits agree.
 SHARED_DIGITS = 7
 CERTAIN = 0.9
-PASSES = 12
+MOST_PASSES = 40
+SETTLED = 1e-4
 
 Span = tuple[int, int, int]
 
@@ -82,64 +88,87 @@ def base_spans(text: str) -> list[Span]:
 
 
 @dataclass
-class Mention:
-    start: int
-    end: int
-    label: int | None  # of a base span
-    shape: str
-    key: str
-
-
-def mentions(text: str, base: list[Span]) -> list[Mention]:
-    """Base spans and all that looks like them, in order."""
-    if "@" not in text and not DIGIT.search(text):
-        return []
-    taken = sorted((start, end, kind) for kind, start, end in base)
-    others, nth = [], 0
+class Mentions:
+    """Base spans and all that looks like them, in order, as columns."""
+
+    start: np.ndarray
+    end: np.ndarray
+    label: np.ndarray  # of a base span; UNKNOWN for others
+    shape: list[str]
+    key: np.ndarray
+
+    def repeats(self) -> tuple[np.ndarray, np.ndarray]:
+        """Positions of mentions with the same key, each with the next such one."""
+        order = np.argsort(self.key, kind="stable")
+        same = self.key[order[1:]] == self.key[order[:-1]]
+        return order[:-1][same], order[1:][same]
+
+
+def _unmarked(text: str, taken: list[Span]) -> Iterator[Span]:
+    """(start, end, UNKNOWN) of what looks like personal data outside the base spans
+    ``taken``.  Long numbers with only a space between them are told apart."""
+    nth = 0
     for m in MENTION.finditer(text):
         while nth < len(taken) and taken[nth][1] <= m.start():
             nth += 1
-        if nth == len(taken) or taken[nth][0] >= m.end():
-            others.append((*m.span(), None))
-    found = []
-    for start, end, kind in sorted([*taken, *others], key=lambda x: x[:2]):
-        part = text[start:end]
-        digits = NOT_DIGIT.sub("", part)
-        if "@" in part:
-            shape, key = f"@{'.' in part.partition('@')[2]}", part.partition("@")[0].lower()
-        else:
-            shape = f"{min(len(digits), 20)}{'.' * min(part.count('.'), 3)}{'(' * ('(' in part)}"
-            key = digits[-SHARED_DIGITS:]
-        found.append(Mention(start, end, kind, shape, key))
-    return found
-
-
-def _edges(found: list[Mention]) -> list[tuple[int, int, str]]:
-    """Chain edges, and skip edges to the last mention with the same key."""
-    edges, last = [], {}
-    for i, mention in enumerate(found):
-        if i:
-            edges.append((i - 1, i, "chain"))
-        if mention.key in last:
-            edges.append((last[mention.key], i, "skip"))
-        last[mention.key] = i
-    return edges
+        if nth < len(taken) and taken[nth][0] < m.end():
+            continue
+        numbers = [n.span() for n in LONG_NUMBER.finditer(text, *m.span())] if " " in m[0] else []
+        for start, end in numbers if len(numbers) > 1 else [m.span()]:
+            yield start, end, UNKNOWN
+
+
+def mentions(text: str, base: list[Span]) -> Mentions:
+    places, labels, keys, shapes = array("q"), array("b"), array("q"), []
+    if "@" in text or DIGIT.search(text):
+        taken = sorted((start, end, kind) for kind, start, end in base)
+        for start, end, kind in merge(taken, _unmarked(text, taken)):
+            part = text[start:end]
+            if "@" in part:
+                name, _, domain = part.partition("@")
+                shape = f"@{'.' in domain}"
+                digest = hashlib.blake2b(name.lower().encode("utf-8", "surrogatepass"), digest_size=8).digest()
+                key = int.from_bytes(digest, "big", signed=True)
+            else:
+                digits = NOT_DIGIT.sub("", part)
+                shape = f"{min(len(digits), 20)}{'.' * min(part.count('.'), 3)}{'(' * ('(' in part)}"
+                key = int(digits[-SHARED_DIGITS:])
+            places.extend((start, end))
+            labels.append(kind)
+            keys.append(key)
+            shapes.append(sys.intern(shape))
+    starts, ends = np.array(places, np.int64).reshape(-1, 2).T
+    return Mentions(starts, ends, np.array(labels, np.int8), shapes, np.array(keys, np.int64))
 
 
 def _evidence(text: str) -> Iterator[tuple[str, int, int]]:
-    """What a document teaches: (shape, label, 0) of each mention, and (edge,
-    label, label) of edges, for skip edges only between base spans."""
+    """What a document teaches: (shape, label, 0) of each mention, and (link,
+    label, label) of links, for skip links only between base spans.  Whether an
+    unmarked repeat of a base span is personal data is open, so it teaches nothing."""
     found = mentions(text, base_spans(text))
-    labels = [NONE if m.label is None else m.label for m in found]
-    for mention, label in zip(found, labels, strict=True):
-        yield mention.shape, label, 0
-    for a, b, edge in _edges(found):
-        if edge == "chain" or NONE not in (labels[a], labels[b]):
-            yield edge, labels[a], labels[b]
+    if not found.shape:
+        return
+    marked = found.label != UNKNOWN
+    clear = (marked | ~np.isin(found.key, found.key[marked])).tolist()
+    labels = np.where(marked, found.label, NONE).tolist()
+    for i in range(len(labels)):
+        if clear[i]:
+            yield found.shape[i], labels[i], 0
+            if i and clear[i - 1]:
+                yield "chain", labels[i - 1], labels[i]
+    for a, b in zip(*found.repeats(), strict=True):
+        if marked[a] and marked[b]:
+            yield "skip", labels[a], labels[b]
+
+
+def _scaled(chances: np.ndarray) -> np.ndarray:
+    chances /= chances.sum(1, keepdims=True)
+    return chances
 
 
 class MentionField:
-    """The potentials of the random field, as logarithms."""
+    """The potentials of the random field: the chance of each label for a shape, and
+    for each kind of link how much likelier two labels meet than by chance."""
 
     def __init__(self, counts: dict[tuple[str, int, int], int]):
         size = NONE + 1
@@ -150,48 +179,65 @@ class MentionField:
                 pairs[what][a, b] += n
             else:
                 self.shapes.setdefault(what, np.full(size, 0.1))[a] += n
-        self.shapes = {k: np.log(v / v.sum()) for k, v in self.shapes.items()}
-        # How much likelier two labels meet than they would by chance.
-        self.pairs = {k: np.log(v * v.sum() / np.outer(v.sum(1), v.sum(0))) for k, v in pairs.items()}
-        self.unseen = np.log(np.full(size, 1 / size))
-
-    def beliefs(self, found: list[Mention]) -> np.ndarray:
-        """The chance of each label for each mention, by loopy message passing."""
-        own = np.stack([self.shapes.get(m.shape, self.unseen) for m in found])
-        for i, mention in enumerate(found):
-            if mention.label is not None:
-                own[i] = np.where(np.arange(NONE + 1) == mention.label, 0.0, -50.0)
-        edges = _edges(found)
-        if not edges:
-            return np.exp(own)
-        # Each edge carries a message in either direction.
-        source = np.array([x for a, b, _ in edges for x in (a, b)])
-        target = np.array([x for a, b, _ in edges for x in (b, a)])
-        links = np.stack([x for _, _, e in edges for x in (self.pairs[e], self.pairs[e].T)])
-        back = np.arange(len(source)) ^ 1
-        messages = np.zeros((len(source), NONE + 1))
-        for _ in range(PASSES):
-            total = own.copy()
-            np.add.at(total, target, messages)
-            sent = np.logaddexp.reduce((total[source] - messages[back])[:, :, None] + links, axis=1)
-            sent -= np.logaddexp.reduce(sent, axis=1, keepdims=True)
-            messages = 0.5 * messages + 0.5 * sent
-        total = own.copy()
-        np.add.at(total, target, messages)
-        return np.exp(total - np.logaddexp.reduce(total, axis=1, keepdims=True))
+        self.shapes = {k: v / v.sum() for k, v in self.shapes.items()}
+        self.pairs = {k: (v * v.sum() / np.outer(v.sum(1), v.sum(0))).astype(np.float32) for k, v in pairs.items()}
+        # Documents of one form always have the same neighbours, which rules nothing out.
+        self.pairs["chain"] = (self.pairs["chain"] + 1) / 2
+
+    def beliefs(self, found: Mentions) -> np.ndarray:
+        """The chance of each label for each mention, by loopy message passing.
+
+        A mention hears from four others at most: its neighbours, and the last and
+        next one with its key.  So memory is a fixed number of bytes a mention.
+        """
+        size, count = NONE + 1, len(found.start)
+        unseen = np.full(size, 1 / size)
+        own = np.empty((count, size), np.float32)
+        for i, shape in enumerate(found.shape):
+            own[i] = self.shapes.get(shape, unseen)
+        known = np.flatnonzero(found.label != UNKNOWN)
+        own[known] = 1e-12
+        own[known, found.label[known]] = 1
+        earlier, later = found.repeats()
+        links = (
+            (self.pairs["chain"], slice(0, count - 1), slice(1, count)),
+            (self.pairs["skip"], earlier, later),
+        )
+        # For each kind of link, what mentions hear from before and from behind.
+        heard = np.full((len(links), 2, count, size), 1 / size, np.float32)
+
+        def total() -> np.ndarray:
+            product = own.copy()
+            for kind in heard:
+                for side in kind:
+                    product *= side
+                    _scaled(product)
+            return product
+
+        for _ in range(MOST_PASSES):
+            all_heard, moved = total(), 0.0
+            for (pair, first, second), (before, behind) in zip(links, heard, strict=True):
+                # What one sends leaves out what it heard from the receiver.
+                onward = _scaled((all_heard[first] / behind[first]) @ pair)
+                back = _scaled((all_heard[second] / before[second]) @ pair.T)
+                for heard_here, at, sent in ((before, second, onward), (behind, first, back)):
+                    sent -= heard_here[at]
+                    moved = max(moved, float(np.abs(sent).max(initial=0)))
+                    sent *= 0.5
+                    heard_here[at] += sent
+            if moved < SETTLED:
+                break
+        return total()
 
     def spans(self, text: str) -> tuple[list[Span], list[Span]]:
         """Base spans, and all spans."""
         base = base_spans(text)
         found = mentions(text, base)
-        if all(m.label is not None for m in found):
+        if not (found.label == UNKNOWN).any():
             return base, base
-        beliefs = self.beliefs(found)
-        more = [
-            (int(b[:NONE].argmax()), m.start, m.end)
-            for m, b in zip(found, beliefs, strict=True)
-            if m.label is None and b[:NONE].max() >= CERTAIN
-        ]
+        chances = self.beliefs(found)[:, :NONE]
+        sure = np.flatnonzero((found.label == UNKNOWN) & (chances.max(1) >= CERTAIN))
+        more = zip(chances[sure].argmax(1).tolist(), found.start[sure].tolist(), found.end[sure].tolist(), strict=True)
         return base, sorted([*base, *more])
 
 

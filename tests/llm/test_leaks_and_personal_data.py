@@ -1,9 +1,11 @@
 """Benchmark leaks under edits, and personal data.  All personal data here is
 made up for the tests."""
 
+import itertools
 import random
 import re
 
+import numpy as np
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
@@ -133,6 +135,68 @@ def test_repeated_number_without_its_mark_is_found(spark):
     assert pd.find_personal_data(docs.limit(0), pd.learn_field(docs.limit(0))).count() == 0
 
 
+def test_repeats_without_their_mark(spark):
+    """Invented cards and phone numbers, repeated where the patterns miss them, among
+    numbers of the same lengths that are nobody's."""
+    draw, texts, planted = random.Random(21), [], set()
+
+    def card():
+        digits = "4" + "".join(draw.choices("0123456789", k=14))
+        return next(digits + d for d in "0123456789" if plain_spans(digits + d))
+
+    def other():
+        number = "9" + "".join(draw.choices("0123456789", k=15))
+        return number if not plain_spans(number) else other()
+
+    def phone():
+        return f"1 ({draw.randrange(200, 999)}) 555-{draw.randrange(1000, 9999)}"
+
+    for i in range(400):
+        number, call = card(), phone()
+        text = f"Paid with {number} today, order {other()} shipped. Call +{call} soon. "
+        if i % 4 == 0:
+            start = len(text) + len("Log: 9000000000000000 ")
+            text += f"Log: {other()} {number} done."
+            planted.add((i, f"card:{start}:{start + 16}"))
+        if i % 4 == 1:
+            start = len(text) + len("Again ")
+            text += f"Again {call} please."
+            planted.add((i, f"phone:{start}:{start + len(call)}"))
+        if i % 4 == 2:
+            text += f"Then {other()} and {other()} came."
+        texts.append(text)
+    docs = documents(spark, texts)
+    found = set()
+    for row in pd.find_personal_data(docs, pd.learn_field(docs)).collect():
+        base = pd.spelled(plain_spans(texts[row["doc_id"]])).split(",")
+        found |= {(row["doc_id"], s) for s in row["spans"].split(",") if s not in base}
+    right = len(found & planted)
+    assert right >= 0.95 * len(planted) and right >= 0.95 * len(found)
+
+
+def test_chances_are_exact_where_links_form_no_loop():
+    draw = np.random.default_rng(3)
+    names = ["a", "b", "c", "d"]
+    counts = {(n, k, 0): int(draw.integers(1, 30)) for n in names for k in range(5)}
+    counts |= {("chain", a, b): int(draw.integers(1, 30)) for a in range(5) for b in range(5)}
+    field = pd.MentionField(counts)
+    for keys in ([1, 2, 3, 4], [1], []):
+        size = len(keys)
+        label = np.full(size, pd.UNKNOWN, np.int8)
+        label[2:3] = 1
+        found = pd.Mentions(np.arange(size), np.arange(size) + 1, label, names[:size], np.array(keys, np.int64))
+        exact = np.zeros((size, 5))
+        for labels in itertools.product(range(5), repeat=size):
+            if size > 2 and labels[2] != 1:
+                continue
+            chance = np.prod([field.shapes[n][k] for n, k in zip(names[:2] + names[3:], labels[:2] + labels[3:])])
+            chance *= np.prod([field.pairs["chain"][a, b] for a, b in itertools.pairwise(labels)])
+            exact[range(size), labels] += chance
+        if size:
+            exact /= exact.sum(1, keepdims=True)
+        assert np.allclose(field.beliefs(found), exact, atol=1e-3)
+
+
 def test_long_runs_take_linear_time():
     for text in ("a" * 300_000, "1" * 300_000, "a@" * 100_000, "+1" * 100_000, "1." * 100_000, "1 " * 150_000):
         pd.MentionField({}).spans(text)
