@@ -1,9 +1,9 @@
 """Text quality from random-indexing word vectors and a small neural network.
 
 Random indexing gives every word a sparse random index vector.  A word's vector
-is the sum of the index vectors of its neighbours over the whole corpus.  Words
-share a fixed number of rows by hash, so the vectors have the same size for any
-corpus.  A document is the mean and spread of its words' vectors; a two-layer
+is the sum of the index vectors of its neighbours over the whole corpus.  The most
+frequent words have vectors of their own; the others share a fixed number of them
+by hash, so that the table has the same size for any corpus.  A document is the mean and spread of its words' vectors; a two-layer
 network, trained on labelled documents, turns it into the chance that the label
 is 1.  The chances are calibrated by a temperature fitted on documents kept out
 of the training.
@@ -12,6 +12,7 @@ of the training.
 from __future__ import annotations
 
 import zlib
+from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -20,7 +21,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-WORD_ROWS = 1 << 14
+OWN_VECTORS = 1 << 15
+SHARED_VECTORS = 1 << 14
 DIMENSIONS = 32
 NEIGHBOURS = 2
 INDEX_MARKS = 2
@@ -29,16 +31,25 @@ HIDDEN = 32
 # A bounded sample of labelled documents trains the network.
 MOST_LABELLED = 20_000
 ROUNDS = 60
+WORDS_REMEMBERED = 500_000
 SEED = 11
 
 
 class WordRows(dict):
-    """The row of each word, by hash; the last words seen are remembered."""
+    """The row of each word in the table of vectors: its place in ``own``, the
+    frequent words, or a shared row by hash; the last words seen are remembered."""
+
+    def __init__(self, own: list[str]):
+        self.own = {word: row for row, word in enumerate(own)}
+        super().__init__(self.own)
 
     def __missing__(self, word: str) -> int:
-        if len(self) > 500_000:
+        if len(self) > len(self.own) + WORDS_REMEMBERED:
             self.clear()
-        row = self[word] = zlib.crc32(word.encode("utf-8", "surrogatepass")) % WORD_ROWS
+            self.update(self.own)
+            if word in self.own:
+                return self.own[word]
+        row = self[word] = len(self.own) + zlib.crc32(word.encode("utf-8", "surrogatepass")) % SHARED_VECTORS
         return row
 
     def of(self, text: str | None) -> np.ndarray:
@@ -46,18 +57,41 @@ class WordRows(dict):
         return np.fromiter(map(self.__getitem__, words), np.int32, len(words))
 
 
-def word_vectors(docs: DataFrame) -> np.ndarray:
+def frequent_words(docs: DataFrame, most: int = OWN_VECTORS) -> list[str]:
+    """The ``most`` most frequent words of all texts, ties in order of the words."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts: Counter = Counter()
+
+        def counted() -> pa.RecordBatch:
+            columns = [pa.array(counts.keys(), pa.string()), pa.array(counts.values(), pa.int64())]
+            return pa.RecordBatch.from_arrays(columns, ["word", "n"])
+
+        for batch in batches:
+            for text in batch.column(0):
+                counts.update((text.as_py() or "").split())
+                if len(counts) > WORDS_REMEMBERED:
+                    yield counted()
+                    counts.clear()
+        yield counted()
+
+    counts = docs.select("text").mapInArrow(count, "word string, n long").groupBy("word").agg(F.sum("n").alias("n"))
+    return [r["word"] for r in counts.orderBy(F.desc("n"), "word").limit(most).select("word").collect()]
+
+
+def word_vectors(docs: DataFrame, own: list[str]) -> np.ndarray:
     """Vectors of unit length for all rows of words, from every text of ``docs``."""
+    size = len(own) + SHARED_VECTORS
     random = np.random.default_rng(SEED)
     # One more row stands between documents: it has no index vector.
-    places = random.integers(0, DIMENSIONS, (INDEX_MARKS, WORD_ROWS + 1))
-    signs = random.choice([-1.0, 1.0], (INDEX_MARKS, WORD_ROWS + 1))
-    signs[:, WORD_ROWS] = 0
+    places = random.integers(0, DIMENSIONS, (INDEX_MARKS, size + 1))
+    signs = random.choice([-1.0, 1.0], (INDEX_MARKS, size + 1))
+    signs[:, size] = 0
 
     def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sums, rows, size = np.zeros((WORD_ROWS + 1) * DIMENSIONS), WordRows(), 0
+        sums, rows, ready = np.zeros((size + 1) * DIMENSIONS), WordRows(own), 0
         waiting: list[np.ndarray] = []
-        between = np.full(NEIGHBOURS, WORD_ROWS, np.int32)
+        between = np.full(NEIGHBOURS, size, np.int32)
 
         def add(words: np.ndarray) -> None:
             for away in range(1, NEIGHBOURS + 1):
@@ -68,13 +102,13 @@ def word_vectors(docs: DataFrame) -> np.ndarray:
         for batch in batches:
             for text in batch.column(0):
                 waiting += [rows.of(text.as_py()), between]
-                size += len(waiting[-2])
-                if size > 16 * WORDS_AT_ONCE:
+                ready += len(waiting[-2])
+                if ready > 16 * WORDS_AT_ONCE:
                     add(np.concatenate(waiting))
-                    waiting, size = [], 0
+                    waiting, ready = [], 0
         if waiting:
             add(np.concatenate(waiting))
-        table = sums.reshape(-1, DIMENSIONS)[:WORD_ROWS].astype(np.int64)
+        table = sums.reshape(-1, DIMENSIONS)[:size].astype(np.int64)
         used = np.flatnonzero(table.any(1))
         columns = [pa.array(used), *(pa.array(table[used, d]) for d in range(DIMENSIONS))]
         yield pa.RecordBatch.from_arrays(columns, ["row", *(f"v{d}" for d in range(DIMENSIONS))])
@@ -82,7 +116,7 @@ def word_vectors(docs: DataFrame) -> np.ndarray:
     names = [f"v{d}" for d in range(DIMENSIONS)]
     partial = docs.select("text").mapInArrow(gather, "row long, " + ", ".join(f"{n} long" for n in names))
     summed = partial.groupBy("row").agg(*(F.sum(n).alias(n) for n in names)).toArrow()
-    vectors = np.zeros((WORD_ROWS, DIMENSIONS), np.float32)
+    vectors = np.zeros((size, DIMENSIONS), np.float32)
     if summed.num_rows:
         vectors[summed["row"].to_numpy()] = np.stack([summed[n].to_numpy() for n in names], 1)
     return vectors / np.maximum(np.linalg.norm(vectors, axis=1, keepdims=True), 1e-9)
@@ -100,6 +134,7 @@ def pooled(words: np.ndarray, table: np.ndarray) -> np.ndarray:
 
 @dataclass
 class QualityModel:
+    words: list[str]
     table: np.ndarray
     centre: np.ndarray
     scale: np.ndarray
@@ -152,11 +187,12 @@ def learn_quality(docs: DataFrame, labels: DataFrame, most_labelled: int = MOST_
     documents, chosen by a hash of their id, train the network.  Null ids and
     labels are left out.  Without labels, every score is one half.
     """
-    vectors = word_vectors(docs)
+    words = frequent_words(docs)
+    vectors = word_vectors(docs, words)
     table = np.concatenate([vectors, vectors**2], 1)
 
     def features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows = WordRows()
+        rows = WordRows(words)
         for batch in batches:
             found = pa.array([pooled(rows.of(t.as_py()), table) for t in batch.column(0)], pa.list_(pa.float64()))
             yield pa.RecordBatch.from_arrays([found, batch.column(1), batch.column(2)], ["features", "label", "turn"])
@@ -177,11 +213,11 @@ def learn_quality(docs: DataFrame, labels: DataFrame, most_labelled: int = MOST_
     y, apart = sample["label"].to_numpy(), sample["turn"].to_numpy() % 5 == 0
     if len(x) < 10 or len(np.unique(y[~apart])) < 2:
         none = (np.zeros((width, 1)), np.zeros(1), np.zeros(1), np.zeros(()))
-        return QualityModel(table, np.zeros(width), np.ones(width), none, 1.0)
+        return QualityModel(words, table, np.zeros(width), np.ones(width), none, 1.0)
     centre, scale = x[~apart].mean(0), x[~apart].std(0) + 1e-6
     layers = train_network((x[~apart] - centre) / scale, y[~apart])
     margins = _margins(layers, (x[apart] - centre) / scale)[1]
-    return QualityModel(table, centre, scale, layers, fit_temperature(margins, y[apart]) if apart.any() else 1.0)
+    return QualityModel(words, table, centre, scale, layers, fit_temperature(margins, y[apart]) if apart.any() else 1.0)
 
 
 def score_quality(docs: DataFrame, model: QualityModel) -> DataFrame:
@@ -190,7 +226,7 @@ def score_quality(docs: DataFrame, model: QualityModel) -> DataFrame:
     give a row; an empty table gives none.  Other columns are ignored."""
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows = WordRows()
+        rows = WordRows(model.words)
         for batch in batches:
             if batch.num_rows:
                 features = np.stack([pooled(rows.of(t.as_py()), model.table) for t in batch.column(1)])

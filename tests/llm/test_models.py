@@ -66,6 +66,19 @@ def test_quality_of_unseen_texts(spark):
     assert len(scores) == len(docs.collect()) and all(0 <= s <= 1 for s in scores.values())
 
 
+def test_frequent_words_have_vectors_of_their_own(spark, monkeypatch):
+    docs = documents(spark, ["b a a", None, "", "c b a", "d c"])
+    own = quality_model.frequent_words(docs, 3)
+    assert own == ["a", "b", "c"] and quality_model.frequent_words(docs.limit(0)) == []
+    monkeypatch.setattr(quality_model, "WORDS_REMEMBERED", 1)
+    rows = quality_model.WordRows(own)
+    found = rows.of("a d e f b c a").tolist()
+    assert [found[i] for i in (0, 4, 5, 6)] == [0, 1, 2, 0] and min(found[1:4]) >= 3
+    vectors = quality_model.word_vectors(docs, own)
+    assert vectors.shape == (3 + quality_model.SHARED_VECTORS, quality_model.DIMENSIONS)
+    assert np.allclose(np.linalg.norm(vectors[:3], axis=1), 1)
+
+
 def test_no_labels_give_one_half(spark):
     docs = documents(spark, ODD_TEXTS)
     none = spark.createDataFrame([(None, 1), (1, None)], "doc_id long, quality int")
