@@ -21,6 +21,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from clickweave.session import stage
+
 OWN_VECTORS = 1 << 15
 SHARED_VECTORS = 1 << 14
 DIMENSIONS = 32
@@ -58,7 +60,9 @@ class WordRows(dict):
 
 
 def frequent_words(docs: DataFrame, most: int = OWN_VECTORS) -> list[str]:
-    """The ``most`` most frequent words of all texts, ties in order of the words."""
+    """The most frequent words of all texts, ``most`` at most, and none seen only once.
+    Words of about the same frequency are taken together or not at all, so the
+    driver gets the sizes of a few thousand such classes and the words taken."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts: Counter = Counter()
@@ -76,7 +80,18 @@ def frequent_words(docs: DataFrame, most: int = OWN_VECTORS) -> list[str]:
         yield counted()
 
     counts = docs.select("text").mapInArrow(count, "word string, n long").groupBy("word").agg(F.sum("n").alias("n"))
-    return [r["word"] for r in counts.orderBy(F.desc("n"), "word").limit(most).select("word").collect()]
+    repeated = counts.where("n > 1").withColumn("class", F.floor(100 * F.log("n")))
+    repeated = stage(repeated, "word-counts")
+    taken, least = 0, None
+    for row in sorted(repeated.groupBy("class").count().collect(), reverse=True):
+        taken += row["count"]
+        if taken > most:
+            break
+        least = row["class"]
+    if least is None:
+        return []
+    rows = repeated.where(F.col("class") >= least).collect()
+    return [r["word"] for r in sorted(rows, key=lambda r: (-r["n"], r["word"]))]
 
 
 def word_vectors(docs: DataFrame, own: list[str]) -> np.ndarray:
