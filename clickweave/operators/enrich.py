@@ -124,9 +124,7 @@ def finish_cleaned(prepared: DataFrame, extra: Sequence[str] = ()) -> DataFrame:
     """Session minutes and class, sequence numbers, then the 17 cleaned
     columns (and ``extra`` ones).  ``prepared`` is read several times, so
     pass a staged frame."""
-    df = attach_sessions(prepared)
-    df = with_sequence_number(df)
-    return df.select(*CLEANED_COLUMNS, *extra)
+    return attach_sessions(with_sequence_number(prepared)).select(*CLEANED_COLUMNS, *extra)
 
 
 def survivors_of(tagged: DataFrame) -> DataFrame:
@@ -139,7 +137,7 @@ def clean_events(raw: DataFrame, order_cols: Sequence[str] = ARRIVAL_ORDER, stag
 
     The survivors are staged once in the shared checkpoint folder (see
     :func:`clickweave.session.stage`) because session bounds and sequence
-    offsets both read them; ``staged=False`` keeps one lazy plan instead.
+    offsets both read them; ``staged=False`` leaves them in the plan.
     """
     prepared = prepare_survivors(survivors_of(tag_rules(raw, order_cols)))
     if staged:

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from clickweave.functions.timeparse import parse_event_time
@@ -22,6 +22,7 @@ from clickweave.schema import (
     QUARANTINE_REASON,
     RULES,
 )
+from clickweave.session import stage
 
 
 def with_event_time(df: DataFrame) -> DataFrame:
@@ -57,28 +58,51 @@ def failed_rule(is_first: Column) -> Column:
     )
 
 
+# Up to so many repeated ids (8 bytes each) are sent to every task.
+BROADCAST_IDS = 4_000_000
+
+
+def by_repetition(timed: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Rows whose event id no other valid-time row has, or without a valid time;
+    and the others, staged.
+
+    Ids are told apart by their hash, so a few rows of the second frame may be
+    alone after all.  Most ids come once: their rows are never shuffled.
+    """
+    valid = F.col("event_ts").isNotNull()
+    hashes = timed.where(valid).groupBy(F.xxhash64("event_id").alias("_hash")).agg(F.count(F.lit(1)).alias("_rows"))
+    found = Observation()
+    repeated = hashes.where("_rows > 1").select("_hash", F.lit(True).alias("_repeated"))
+    repeated = stage(repeated.observe(found, F.count(F.lit(1)).alias("ids")), "repeated-ids")
+    if (found.get.get("ids") or 0) <= BROADCAST_IDS:
+        repeated = F.broadcast(repeated)
+    marked = timed.withColumn("_hash", F.when(valid, F.xxhash64("event_id"))).join(repeated, "_hash", "left")
+    alone = marked.where(F.col("_repeated").isNull()).select(*timed.columns)
+    return alone, stage(marked.where("_repeated").select(*timed.columns), "repeated-rows")
+
+
 def tag_rules(raw: DataFrame, order_cols: Sequence[str] = ARRIVAL_ORDER) -> DataFrame:
     """Every input row with ``event_ts`` and ``failed_rule``.
 
-    The first arrival of each id is found by aggregation and joined back on
-    the arrival position, which is unique per row: the join is balanced even
+    The first arrival of each repeated id is found by aggregation and joined back
+    on the arrival position, which is unique per row: the join is balanced even
     when one id (or the null id) is very common.
     """
     order_cols = list(order_cols)
-    timed = with_event_time(raw)
-    first = first_arrivals(timed, order_cols).withColumn("_is_first", F.lit(True))
-    tagged = timed.join(first, on=order_cols, how="left")
-    is_first = F.coalesce(F.col("_is_first"), F.lit(False))
-    return tagged.withColumn("failed_rule", failed_rule(is_first)).drop("_is_first")
+    alone, repeated = by_repetition(with_event_time(raw))
+    first = first_arrivals(repeated, order_cols).withColumn("_is_first", F.lit(True))
+    repeated = repeated.join(first, on=order_cols, how="left").withColumn("_is_first", F.coalesce("_is_first", F.lit(False)))
+    tagged = alone.withColumn("_is_first", F.lit(True)).unionByName(repeated)
+    return tagged.withColumn("failed_rule", failed_rule(F.col("_is_first"))).drop("_is_first")
 
 
 def dedup_keep_first(raw: DataFrame, order_cols: Sequence[str] = ARRIVAL_ORDER) -> DataFrame:
     """Valid-time rows that are the first arrival of their event id, with
     the input columns unchanged."""
     order_cols = list(order_cols)
-    timed = with_event_time(raw)
-    first = first_arrivals(timed, order_cols)
-    return timed.join(first, on=order_cols, how="left_semi").select(*raw.columns)
+    alone, repeated = by_repetition(with_event_time(raw))
+    first = repeated.join(first_arrivals(repeated, order_cols), on=order_cols, how="left_semi")
+    return alone.where(F.col("event_ts").isNotNull()).unionByName(first).select(*raw.columns)
 
 
 def rule_counts(tagged: DataFrame) -> list[Column]:
