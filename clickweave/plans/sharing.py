@@ -93,20 +93,15 @@ def keyed_digest(value: Column, secret: str) -> Column:
     return F.sha2(F.concat(outer, F.unhex(F.sha2(F.concat(inner, F.encode(value, "UTF-8")), 256))), 256)
 
 
-def anonymised_events(cleaned: DataFrame, secret: str, least_users: int = LEAST_USERS) -> DataFrame:
-    """Cleaned events with keys in place of user and session ids, times cut to the
-    hour, pages without search terms, and ``OTHER`` for countries in which fewer
-    than ``least_users`` users are seen.
-
-    The same secret gives the same keys.  It is part of the query's plan, so plans
-    and event logs of this job must be kept from the readers of the export.
-    """
+def _without_details(cleaned: DataFrame, least_users: int) -> DataFrame:
+    """The events' exported values, with ids still in place of keys."""
     users = cleaned.groupBy("country_code").agg(F.count_distinct("user_id").alias("_users"))
     common = users.where(F.col("_users") >= least_users).select("country_code", F.lit(True).alias("_common"))
     hour = F.floor(F.unix_micros("event_ts") / MICROS_PER_HOUR) * MICROS_PER_HOUR
-    return cleaned.join(common, "country_code", "left").select(
-        keyed_digest(F.col("user_id"), secret).alias("user_key"),
-        keyed_digest(F.concat(F.lit("session "), "session_id"), secret).alias("session_key"),
+    # Country codes are few, so the events stay where they are.
+    return cleaned.join(F.broadcast(common), "country_code", "left").select(
+        "user_id",
+        "session_id",
         "event_type",
         F.timestamp_micros(hour.cast("long")).alias("event_hour"),
         F.when(F.col("_common"), F.col("country_code")).otherwise(OTHER_COUNTRY).alias("country_code"),
@@ -116,10 +111,34 @@ def anonymised_events(cleaned: DataFrame, secret: str, least_users: int = LEAST_
     )
 
 
+def _exported(secret: str) -> dict[str, Column]:
+    keys = {
+        "user_key": keyed_digest(F.col("user_id"), secret),
+        "session_key": keyed_digest(F.concat(F.lit("session "), "session_id"), secret),
+    }
+    return keys | {c: F.col(c) for c in ("event_type", "event_hour", "country_code", "device_type", "page", "product_id")}
+
+
+def anonymised_events(cleaned: DataFrame, secret: str, least_users: int = LEAST_USERS) -> DataFrame:
+    """Cleaned events with keys in place of user and session ids, times cut to the
+    hour, pages without search terms, and ``OTHER`` for countries in which fewer
+    than ``least_users`` users are seen.
+
+    The same secret gives the same keys.  It is part of the query's plan, so plans
+    and event logs of this job must be kept from the readers of the export.
+    """
+    return _keyed(_without_details(cleaned, least_users), secret)
+
+
+def _keyed(events: DataFrame, secret: str) -> DataFrame:
+    return events.select(*(value.alias(name) for name, value in _exported(secret).items()))
+
+
 def export_anonymised(cleaned: DataFrame, path: str, secret: str) -> DataFrame:
     """Replace the export at ``path``.  Rows are dealt to files and sorted by their
-    exported values alone, so their order tells nothing of the ids."""
-    export = anonymised_events(cleaned, secret)
-    spread = export.repartition(F.xxhash64(*export.columns))
-    spread.sortWithinPartitions(F.xxhash64(*export.columns), *export.columns).write.mode("overwrite").parquet(path)
+    exported values alone, so their order tells nothing of the ids.  Keys are much
+    longer than ids, so rows get them once they are dealt."""
+    spread = _without_details(cleaned, LEAST_USERS).repartition(F.xxhash64(*_exported(secret).values()))
+    export = _keyed(spread, secret)
+    export.sortWithinPartitions(F.xxhash64(*export.columns), *export.columns).write.mode("overwrite").parquet(path)
     return cleaned.sparkSession.read.schema(export.schema).parquet(path)
