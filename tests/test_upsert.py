@@ -1,6 +1,7 @@
 """Adding events to stored tables: equal to a full run, safe to repeat."""
 
 import os
+from datetime import date
 
 import pytest
 from pyspark.sql import functions as F
@@ -112,3 +113,28 @@ def test_further_time_layouts(spark):
     }
     rows = spark.createDataFrame([(t,) for t in texts], "t string").select("t", repair_event_time(F.col("t")))
     assert dict(map(tuple, rows.collect())) == texts
+
+
+def test_stored_events_stay_where_they_are(spark):
+    """Made-up events: marking those that a late one touches shuffles none."""
+    columns = "event_id string, user_id string, session_id string, date date"
+    day = date(2026, 4, 1)
+    stored = spark.createDataFrame([("a", "u", "s", day), ("b", "v", "s", day), ("c", "u", None, day), ("d", None, None, day)], columns)
+    new = spark.createDataFrame([("e", "u", "s", day), ("f", None, None, day)], columns)
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        marked = upsert._with_marks(stored, new)
+        found = {r["event_id"]: (r["_new"], r["_in_session"], r["_in_day"]) for r in marked.collect()}
+        plan = marked._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert found == {
+        "a": (False, True, True),
+        "b": (False, True, False),
+        "c": (False, False, True),
+        "d": (False, False, False),
+        "e": (True, True, True),
+        "f": (True, False, False),
+    }
+    assert "hashpartitioning" not in plan
